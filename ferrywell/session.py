@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,9 +20,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     if current:
         return current if configured is None else configured
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
+            )
+        # In local mode driver and executors share one machine, so a fresh
+        # temporary folder is shared by construction.
+        configured = tempfile.mkdtemp(prefix="ferrywell-checkpoints-")
     sc.setCheckpointDir(configured)
     return configured
 
