@@ -173,3 +173,18 @@ def land_files(plan: DataFrame, content: DataFrame, out_path: str, batch_id: int
      .parquet(out_path))
     return result.select("kind", "seq", "file_id", "landing_path", "status",
                          F.col("status").isin("skipped", "landed").alias("ok"))
+
+
+def rows_exist(probes: DataFrame, target: DataFrame, conditions: Sequence[tuple[str, str]]) -> DataFrame:
+    """Add ``exists``: whether some ``target`` row equals the probe on every
+    (probe column, target column) pair. Nulls never match; no conditions
+    gives false. Probes keep their multiplicity: the target is reduced to
+    its distinct keys before the join."""
+    if not conditions:
+        return probes.withColumn("exists", F.lit(False))
+    keys = target.select(*[F.col(t).alias(f"_k{i}") for i, (_, t) in enumerate(conditions)]).dropna().distinct()
+    cond = [F.col(p) == F.col(f"_k{i}") for i, (p, _) in enumerate(conditions)]
+    hit = keys.withColumn("_hit", F.lit(True))
+    joined = probes.join(hit, cond, "left")
+    return joined.withColumn("exists", F.coalesce(F.col("_hit"), F.lit(False))).drop(
+        "_hit", *[f"_k{i}" for i in range(len(conditions))])

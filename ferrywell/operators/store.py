@@ -40,6 +40,10 @@ class BatchStore:
             df = df.where(F.col("batch_id") < before)
         return df.drop("batch_id")
 
+    def batch(self, name: str, schema: str, batch_id: int) -> DataFrame:
+        """The rows one batch wrote to a table."""
+        return self._read(name, schema).where(F.col("batch_id") == batch_id).drop("batch_id")
+
     def latest(self, name: str, schema: str, keys: Sequence[str], before: int | None = None) -> DataFrame:
         """Newest row per key of an upsert log."""
         df = self._read(name, schema)

@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ferrywell.operators import attachments as A
+from ferrywell.operators import journal as J
 from ferrywell.operators import mail as M
 from ferrywell.operators import mailstore as S
 from ferrywell.operators import reports as R
@@ -203,3 +205,56 @@ def batch_summary(spark: SparkSession, root: str) -> DataFrame:
         "saved_to_db", F.lit(True))
     totals, _senders = R.batch_summary(batch)
     return totals
+
+
+def _attachment_data(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "attachment_data")
+
+
+def attachment_status(spark: SparkSession, root: str, downloads: bool = True,
+                      limit: int = A.MAX_ATTACHMENT_BYTES) -> DataFrame:
+    parts = M.message_attachments(_flat(spark, root))
+    return A.attachment_status(parts, _attachment_data(spark, root), downloads, limit).select(
+        "message_id", "position", "attachment_id", "status", "decoded_bytes")
+
+
+def _downloaded(spark: SparkSession, root: str) -> DataFrame:
+    """Downloaded attachments of accepted messages, with their folder (UTC
+    date of the fetch) and their unique safe file name."""
+    flat = _flat(spark, root)
+    accepted = M.check_constraints(flat).where(F.col("accepted")).select("message_id")
+    parts = M.message_attachments(flat).join(accepted, "message_id", "left_semi")
+    status = A.attachment_status(parts, _attachment_data(spark, root)).where(F.col("status") == "downloaded")
+    named = status.withColumn("folder", F.to_date("fetched_at")).withColumn(
+        "safe", A.safe_mail_name(F.col("filename")))
+    return A.unique_filenames(named, "folder", "safe",
+                              [F.col("fetched_at").asc(), F.col("message_id").asc(), F.col("position").asc()])
+
+
+def unique_filenames(spark: SparkSession, root: str) -> DataFrame:
+    return _downloaded(spark, root).select("message_id", "position", "folder", "file_name")
+
+
+def write_attachments(spark: SparkSession, root: str) -> DataFrame:
+    """Store the decoded bytes under ``ingest_date=<date>/`` in a fresh folder
+    below the checkpoint root, and list what was stored."""
+    out = scratch_folder(spark, "attachments")
+    rows = _downloaded(spark, root).select(
+        "message_id", "attachment_id", F.col("folder").alias("ingest_date"), "file_name",
+        F.col("decoded_bytes").alias("size_bytes"), F.col("bytes").alias("content"))
+    rows.write.mode("overwrite").partitionBy("ingest_date").parquet(out)
+    return spark.read.parquet(out).select("message_id", "attachment_id", "ingest_date", "file_name", "size_bytes")
+
+
+def reject_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected inputs per (source, reason) over mail lines, flat messages and
+    transcript responses."""
+    lines = mail_source.scan_mail(_lines(spark, root)).where(F.col("reason").isNotNull()).select(
+        F.lit("mail_line").alias("source"), "reason",
+        F.concat_ws(":", "path", F.col("line_no").cast("string")).alias("item"))
+    messages = M.check_constraints(_flat(spark, root)).where(~F.col("accepted")).select(
+        F.lit("message").alias("source"), F.explode("reasons").alias("reason"), F.col("message_id").alias("item"))
+    transcripts = J.parse_transcripts(J.scan_transcripts(read_table(spark, root, "transcripts"))).where(
+        F.col("reason").isNotNull()).select(F.lit("transcript").alias("source"), "reason", F.col("path").alias("item"))
+    return (lines.unionByName(messages).unionByName(transcripts).groupBy("source", "reason")
+            .agg(F.count_distinct("item").alias("rejects")))
