@@ -151,6 +151,18 @@ def files_to_journal_batch(spark: SparkSession, landed: DataFrame, known: DataFr
     return JournalBatch(out, store.batch("errors", "path string, error string", batch_id))
 
 
+def stored_entries(spark: SparkSession, store_root: str) -> DataFrame:
+    """Every entry in the journal tables under ``store_root``, with its kind
+    and model."""
+    store = BatchStore(spark, store_root)
+    entries = store.rows("entries", "entry_id string, path string, title string, text string, "
+                                    "mood string, tags array<string>")
+    runs = store.rows("runs", "entry_id string, model string")
+    kind = F.when(F.col("model").startswith("text_extractor_"), F.lit("document")).otherwise(F.lit("transcript"))
+    return entries.join(runs.select("entry_id", "model"), "entry_id").select(
+        "path", kind.alias("kind"), "title", "text", "model")
+
+
 def files_to_journal(spark: SparkSession, root: str) -> DataFrame:
     store = scratch_folder(spark, "journal")
     return files_to_journal_batch(spark, _t(spark, root, "landed_files"), _t(spark, root, "known_sources"),
