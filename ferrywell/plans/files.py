@@ -117,3 +117,104 @@ def next_audio_file(spark: SparkSession, root: str) -> DataFrame:
 
 def path_titles(spark: SparkSession, root: str) -> DataFrame:
     return FO.path_titles(_landed(spark, root))
+
+
+# Reference SQL (DuckDB dialect, input tables as views under their own
+# names) stating what the queries above return, for tests.
+
+SCAN_LISTING_SQL = r"""
+WITH rows AS (SELECT DISTINCT * FROM drive_listing WHERE trashed = false),
+parents AS (SELECT DISTINCT id, name, mimeType, size, createdTime, modifiedTime, parents,
+                   unnest(parents) AS folder_id FROM rows),
+placed AS (
+  SELECT f.folder_id, f.folder_pos, p.id, p.name, p.mimeType,
+         CASE WHEN regexp_full_match(p.size, '[0-9]+') THEN TRY_CAST(p.size AS BIGINT) END AS size,
+         p.createdTime, p.modifiedTime
+  FROM parents p JOIN drive_folders f ON p.folder_id = f.folder_id)
+SELECT row_number() OVER (ORDER BY folder_pos, createdTime NULLS LAST, id, name, modifiedTime) AS list_pos,
+       folder_id, folder_pos, id, name, mimeType, size, createdTime, modifiedTime
+FROM placed
+"""
+
+# Lower-cased text from the last dot of a name; none when the only dot leads.
+_SUFFIX = r"lower(nullif(regexp_extract({x}, '^.+(\.[^.]*)$', 1), ''))"
+
+CLASSIFY_FILES_SQL = r"""
+WITH listed AS (""" + SCAN_LISTING_SQL + r"""),
+s AS (SELECT list_pos, id, mimeType, """ + _SUFFIX.format(x="name") + r""" AS sfx FROM listed)
+SELECT list_pos, id, 'audio' AS kind FROM s
+ WHERE sfx IN ('.mp3', '.m4a', '.wav', '.ogg', '.flac', '.aac', '.wma')
+UNION ALL
+SELECT list_pos, id, 'text' AS kind FROM s
+ WHERE sfx IN ('.txt', '.docx', '.pdf') OR mimeType IN ('application/vnd.google-apps.document',
+       'application/vnd.google-apps.spreadsheet', 'application/vnd.google-apps.presentation')
+"""
+
+SEQUENCE_FILES_SQL = r"""
+SELECT kind, list_pos, id, row_number() OVER (PARTITION BY kind ORDER BY list_pos) AS seq
+FROM (""" + CLASSIFY_FILES_SQL + r""")
+"""
+
+SOURCE_FILE_IDS_SQL = r"""
+WITH paths AS (SELECT path FROM landed_files UNION SELECT path FROM known_sources)
+SELECT path,
+  CASE WHEN regexp_full_match(path, 'landing/[0-9]+_[^/]*/[^/]+')
+       THEN TRY_CAST(regexp_extract(path, '^landing/([0-9]+)_', 1) AS BIGINT) END AS seq,
+  CASE WHEN regexp_full_match(path, 'landing/[0-9]+_[^/]*/[^/]+')
+       THEN regexp_extract(path, '^landing/[0-9]+_([^/]*)/', 1) END AS file_id
+FROM paths
+"""
+
+REPEATED_LANDINGS_SQL = r"""
+WITH ids AS (
+  SELECT DISTINCT path, TRY_CAST(regexp_extract(path, '^landing/([0-9]+)_', 1) AS BIGINT) AS seq,
+         regexp_extract(path, '^landing/[0-9]+_([^/]*)/', 1) AS file_id
+  FROM landed_files WHERE regexp_full_match(path, 'landing/[0-9]+_[^/]*/[^/]+'))
+SELECT file_id, count(DISTINCT seq) AS folders, list_sort(list(DISTINCT path)) AS paths
+FROM ids GROUP BY file_id HAVING count(DISTINCT seq) >= 2
+"""
+
+DEDUPE_CONTENT_SQL = r"""
+SELECT sha256(content) AS content_hash, min(path) AS kept_path, count(DISTINCT path) AS copies
+FROM landed_files GROUP BY sha256(content)
+"""
+
+SCAN_FILES_SQL = r"""
+WITH f AS (SELECT DISTINCT path, modificationTime, length,
+                  """ + _SUFFIX.format(x="regexp_extract(path, '[^/]*$', 0)") + r""" AS sfx
+           FROM landed_files)
+SELECT path, CASE WHEN sfx IN ('.mp3', '.m4a', '.wav') THEN 'audio' ELSE 'text' END AS kind,
+       modificationTime, length
+FROM f
+WHERE sfx IN ('.mp3', '.m4a', '.wav', '.txt', '.docx', '.pdf')
+  AND regexp_full_match(path, 'landing/[^/]*/[^/]*')
+"""
+
+UNPROCESSED_FILES_SQL = r"""
+SELECT path, kind FROM (""" + SCAN_FILES_SQL + r""") c
+WHERE NOT EXISTS (SELECT 1 FROM known_sources k WHERE k.path = c.path)
+"""
+
+NEXT_AUDIO_FILE_SQL = r"""
+WITH c AS (
+  SELECT s.path, s.kind, s.modificationTime, s.length, l.ctime
+  FROM (""" + SCAN_FILES_SQL + r""") s JOIN landed_files l ON l.path = s.path
+  WHERE NOT EXISTS (SELECT 1 FROM known_sources k WHERE k.path = s.path))
+SELECT * FROM (
+  SELECT 'audio' AS kind, path, modificationTime FROM c WHERE kind = 'audio'
+  ORDER BY modificationTime DESC, ctime DESC NULLS LAST, lower(path) DESC, path DESC LIMIT 1)
+UNION ALL
+SELECT * FROM (
+  SELECT 'text' AS kind, path, modificationTime FROM c WHERE kind = 'text'
+  ORDER BY modificationTime DESC, length DESC, path DESC LIMIT 1)
+"""
+
+NEWEST_FILE_SQL = "SELECT kind, path FROM (" + NEXT_AUDIO_FILE_SQL + ")"
+
+PATH_TITLES_SQL = r"""
+WITH p AS (SELECT DISTINCT path, regexp_extract(path, '[^/]*$', 0) AS name FROM landed_files),
+s AS (SELECT path, name, nullif(regexp_extract(name, '^.+(\.[^.]*)$', 1), '') AS raw FROM p)
+SELECT path, lower(raw) AS suffix,
+       left(CASE WHEN raw IS NULL THEN name ELSE left(name, length(name) - length(raw)) END, 255) AS title
+FROM s
+"""
