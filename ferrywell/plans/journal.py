@@ -221,3 +221,143 @@ def usage_rollup(spark: SparkSession, root: str) -> DataFrame:
 
 def run_summary(spark: SparkSession, root: str) -> DataFrame:
     return R.run_summary(_t(spark, root, "run_log"))
+
+
+# Reference SQL (DuckDB dialect, input tables as views under their own
+# names) stating what the queries above return, for tests.
+
+# Python's str.strip() white space, as a regular expression class.
+_WS = r"[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+
+def _strip_sql(x: str) -> str:
+    return "regexp_replace(" + x + ", '^" + _WS + "+|" + _WS + "+$', '', 'g')"
+
+SCAN_MANIFEST_SQL = r"""
+SELECT manifest, line_no, file_path FROM (
+  SELECT DISTINCT path AS manifest, line_no, """ + _strip_sql("value") + r""" AS file_path FROM manifests)
+WHERE file_path <> '' AND NOT starts_with(file_path, '#')
+"""
+
+VALIDATE_AUDIO_SQL = r"""
+SELECT m.manifest, m.line_no, m.file_path,
+  CASE WHEN NOT EXISTS (SELECT 1 FROM landed_files l WHERE l.path = m.file_path) THEN 'not_found'
+       WHEN coalesce(lower(nullif(regexp_extract(regexp_extract(m.file_path, '[^/]*$', 0), '^.+(\.[^.]*)$', 1), ''))
+                     IN ('.mp3', '.m4a', '.wav'), false) THEN 'valid'
+       ELSE 'unsupported' END AS status
+FROM (""" + SCAN_MANIFEST_SQL + r""") m
+"""
+
+ROWS_EXIST_SQL = r"""
+SELECT m.manifest, m.line_no, m.file_path,
+       EXISTS (SELECT 1 FROM known_sources k WHERE k.path = m.file_path) AS exists
+FROM (""" + SCAN_MANIFEST_SQL + r""") m
+"""
+
+MANIFEST_DRY_RUN_SQL = r"""
+WITH v AS (""" + VALIDATE_AUDIO_SQL + r""")
+SELECT manifest, line_no, file_path, status,
+  CASE WHEN status = 'valid' THEN 2 END AS model_calls,
+  CASE WHEN status = 'valid' THEN CAST(25.0 AS DOUBLE) END AS probe_seconds,
+  CASE WHEN status = 'valid' THEN 'auto-detect' END AS language,
+  count(*) OVER () AS batch_total,
+  count(*) FILTER (WHERE status = 'valid') OVER () AS batch_valid
+FROM v
+"""
+
+RUN_SUMMARY_SQL = r"""
+WITH r AS (SELECT DISTINCT * FROM run_log)
+SELECT run_id, count(*) AS phases,
+  count(*) FILTER (WHERE status = 'completed') AS completed,
+  count(*) FILTER (WHERE status = 'failed') AS failed,
+  sum(success_count) AS successes, sum(total_count) AS totals,
+  sum(execution_time) AS phase_seconds, min(started_at) AS first_start,
+  CASE WHEN count(*) FILTER (WHERE status = 'completed') = count(*) THEN 'completed'
+       WHEN count(*) FILTER (WHERE status = 'failed') > 0 THEN 'failed' ELSE 'partial' END AS status
+FROM r GROUP BY run_id
+"""
+
+SCAN_TRANSCRIPTS_SQL = r"""
+SELECT path, arg_max(modificationTime, (modificationTime, value)) AS modificationTime,
+       arg_max(value, (modificationTime, value)) AS response,
+       length(arg_max(value, (modificationTime, value))) AS chars
+FROM transcripts GROUP BY path
+"""
+
+
+def _flag_sql(key: str) -> str:
+    return (f"CASE WHEN NOT coalesce(json_exists(response, '$._meta.{key}'), false) THEN false "
+            f"ELSE TRY_CAST(json_extract_string(response, '$._meta.{key}') AS BOOLEAN) END")
+
+
+_PARSED_SQL = r"""
+WITH s AS (""" + SCAN_TRANSCRIPTS_SQL + r"""),
+r AS (SELECT path, modificationTime, response,
+  CASE WHEN NOT json_valid(response) THEN 'malformed'
+       WHEN json_type(response) <> 'OBJECT' THEN 'not_object'
+       WHEN coalesce(json_type(response, '$.text'), '') <> 'VARCHAR'
+         OR """ + _strip_sql("json_extract_string(response, '$.text')") + r""" = '' THEN 'no_text'
+  END AS reason FROM s)
+SELECT path, modificationTime, response, reason,
+  CASE WHEN reason IS NULL THEN """ + _strip_sql("json_extract_string(response, '$.text')") + r""" END AS text,
+  CASE WHEN reason IS NULL THEN json_extract_string(response, '$._meta.model') END AS model,
+  CASE WHEN reason IS NULL THEN json_extract_string(response, '$._meta.detect_model') END AS detect_model,
+  CASE WHEN reason IS NULL THEN json_extract_string(response, '$._meta.source_file') END AS source_file,
+  CASE WHEN reason IS NULL THEN """ + _flag_sql("forced_language") + r""" END AS forced_language,
+  CASE WHEN reason IS NULL THEN """ + _flag_sql("language_routing_enabled") + r""" END AS language_routing_enabled,
+  CASE WHEN reason IS NULL THEN json_extract_string(response, '$._meta.routed_language') END AS routed_language,
+  CASE WHEN reason IS NULL THEN TRY_CAST(json_extract_string(response, '$._meta.probe_seconds') AS DOUBLE)
+  END AS probe_seconds,
+  CASE WHEN reason IS NULL THEN """ + _flag_sql("ffmpeg_used") + r""" END AS ffmpeg_used,
+  CASE WHEN reason IS NULL THEN coalesce(json_type(response, '$.logprobs') <> 'NULL', false) END AS logprobs_present,
+  CASE WHEN reason IS NULL THEN json_extract_string(response, '$.usage.type') END AS usage_type,
+  CASE WHEN reason IS NULL THEN TRY_CAST(json_extract_string(response, '$.usage.input_tokens') AS INTEGER)
+  END AS input_tokens,
+  CASE WHEN reason IS NULL THEN TRY_CAST(json_extract_string(response, '$.usage.output_tokens') AS INTEGER)
+  END AS output_tokens,
+  CASE WHEN reason IS NULL THEN TRY_CAST(json_extract_string(response, '$.usage.total_tokens') AS INTEGER)
+  END AS total_tokens,
+  CASE WHEN reason IS NULL THEN TRY_CAST(json_extract_string(
+    response, '$.usage.input_token_details.audio_tokens') AS INTEGER) END AS audio_tokens,
+  CASE WHEN reason IS NULL THEN TRY_CAST(json_extract_string(
+    response, '$.usage.input_token_details.text_tokens') AS INTEGER) END AS text_tokens
+FROM r
+"""
+
+PARSE_TRANSCRIPTS_SQL = "SELECT * EXCLUDE (modificationTime, response) FROM (" + _PARSED_SQL + ")"
+
+DETECT_LANGUAGE_SQL = r"""
+WITH t AS (SELECT path, lower(text) AS text FROM (""" + _PARSED_SQL + r""") WHERE reason IS NULL),
+lex AS (SELECT DISTINCT lang, priority, lower(keyword) AS keyword FROM lexicon),
+langs AS (SELECT lang, min(priority) AS priority FROM lex GROUP BY lang),
+scores AS (
+  SELECT t.path, g.lang, g.priority,
+         (SELECT count(DISTINCT x.keyword) FROM lex x WHERE x.lang = g.lang AND contains(t.text, x.keyword)) AS score
+  FROM t CROSS JOIN langs g),
+best AS (SELECT path, arg_max(lang, (score, -priority)) AS lang, max(score) AS score FROM scores GROUP BY path)
+SELECT t.path, CASE WHEN b.score > 0 THEN b.lang END AS language, coalesce(b.score, 0) AS score
+FROM t LEFT JOIN best b USING (path)
+"""
+
+USAGE_ROLLUP_SQL = r"""
+WITH runs AS (
+  SELECT r.model, CAST(r.modificationTime AS DATE) AS day, r.input_tokens, r.output_tokens,
+         r.input_tokens / 1e6 * p.input_per_million + r.output_tokens / 1e6 * p.output_per_million AS cost
+  FROM (""" + _PARSED_SQL + r""") r LEFT JOIN model_prices p ON p.model = r.model
+  WHERE r.reason IS NULL)
+SELECT CASE grouping(model, day) WHEN 0 THEN 'day' WHEN 1 THEN 'model' ELSE 'total' END AS level,
+       model, day, count(*) AS runs, coalesce(sum(input_tokens), 0) AS input_tokens,
+       coalesce(sum(output_tokens), 0) AS output_tokens, coalesce(sum(cost), 0.0) AS cost,
+       count(*) FILTER (WHERE cost IS NULL) AS unpriced_runs
+FROM runs GROUP BY ROLLUP (model, day)
+"""
+
+INGEST_TRANSCRIPTS_SQL = r"""
+SELECT path,
+  CASE WHEN source_file IS NOT NULL AND source_file <> '' THEN left(
+    CASE WHEN nullif(regexp_extract(regexp_extract(source_file, '[^/]*$', 0), '^.+(\.[^.]*)$', 1), '') IS NULL
+         THEN regexp_extract(source_file, '[^/]*$', 0)
+         ELSE regexp_extract(regexp_extract(source_file, '[^/]*$', 0), '^(.+)\.[^.]*$', 1) END, 255) END AS title,
+  text, model, routed_language, logprobs_present, source_file, input_tokens, output_tokens, total_tokens
+FROM (""" + _PARSED_SQL + r""") WHERE reason IS NULL
+"""
