@@ -167,7 +167,8 @@ def transcribe_files(audio: DataFrame, factory: TranscriberFactory, lexicon: lis
     probe = F.lit(options.probe_seconds if options.use_probe else None).cast("double")
     settings = F.to_json(F.struct(
         F.lit(options.model).alias("model"), F.col("routed_language").alias("language"),
-        F.lit(options.temperature).alias("temperature"), F.lit(None).cast("double").alias("seconds")))
+        F.lit(options.temperature).alias("temperature"), F.lit(None).cast("double").alias("seconds")),
+        {"ignoreNullFields": "false"})
     rows = audio.join(routed.select("path", "routed_language"), "path", "left").withColumn("_settings", settings)
     calls = _call_model(rows, factory, "_settings", keep=("routed_language",))
     meta = F.to_json(F.struct(
