@@ -21,6 +21,7 @@ from pyspark.sql.pandas.functions import pandas_udf
 
 from ferrywell.functions.names import file_name, suffix
 from ferrywell.functions.text import py_strip
+from ferrywell.session import spread
 
 BOM = bytes([0xEF, 0xBB, 0xBF])
 WORD_NS = "{http://schemas.openxmlformats.org/wordprocessingml/2006/main}"
@@ -105,7 +106,7 @@ def _joined(parts: Column) -> Column:
 def extract_documents(files: DataFrame,
                       docx_decoder: Callable[[bytes], list[str] | None] = docx_paragraphs) -> DataFrame:
     """TXT and DOCX rows (path, content) to (path, file_type, text, error)."""
-    typed = files.select("path", "content", suffix(file_name(F.col("path"))).alias("file_type"))
+    typed = spread(files.select("path", "content", suffix(file_name(F.col("path"))).alias("file_type")))
     txt = typed.where(F.col("file_type") == ".txt").select(
         "path", "file_type", txt_text(F.col("content")).alias("text"), F.lit(None).cast("string").alias("error"))
     docx = typed.where(F.col("file_type") == ".docx").withColumn("parts", _as_udf(docx_decoder)(F.col("content")))
@@ -118,8 +119,8 @@ def extract_documents(files: DataFrame,
 def extract_pdf_text(files: DataFrame, pdf_decoder: Callable[[bytes], list[str]] = pdf_pages) -> DataFrame:
     """PDF rows to text: stripped non-blank pages joined by LF; '' when nothing
     can be read."""
-    typed = files.select("path", "content", suffix(file_name(F.col("path"))).alias("file_type")).where(
-        F.col("file_type") == ".pdf")
+    typed = spread(files.select("path", "content", suffix(file_name(F.col("path"))).alias("file_type")).where(
+        F.col("file_type") == ".pdf"))
     pages = typed.withColumn("parts", _as_udf(pdf_decoder)(F.col("content")))
     return pages.select("path", "file_type", F.coalesce(_joined(F.col("parts")), F.lit("")).alias("text"),
                         F.lit(None).cast("string").alias("error"))

@@ -17,6 +17,7 @@ from ferrywell.functions import mime
 from ferrywell.functions.mime import get_string, present
 from ferrywell.functions.text import py_strip
 from ferrywell.functions.times import epoch_to_timestamp, header_date_to_timestamp
+from ferrywell.session import spread
 from ferrywell.sources.mail import parse_mail_lines
 
 FLAT_COLUMNS = [
@@ -28,41 +29,14 @@ FLAT_COLUMNS = [
 SYSTEM_LABELS = ["INBOX", "SENT", "DRAFT", "SPAM", "TRASH", "UNREAD", "STARRED", "IMPORTANT"]
 
 
-def _message_fields(v, payload, walked):
-    # A JSON null payload is treated like an absent one.
-    has_payload = payload.isNotNull() & ~F.coalesce(F.is_variant_null(payload), F.lit(False))
-    nodes = F.transform(walked, lambda n: mime.node_fields(n["v"]))
-    complete = F.forall(walked, lambda n: n["done"])
-    headers = F.when(has_payload, mime.header_entries(payload)).otherwise(
-        F.array().cast("array<struct<name:string,value:string>>"))
-    body = mime.bodies(payload, has_payload, nodes)
-    attachments = mime.attachment_parts(payload, has_payload, nodes)
-
-    def header_or(name: str, default: str):
-        return F.when(mime.header_present(headers, name), mime.header_value(headers, name)).otherwise(
-            F.lit(default))
-
-    def key_or(path: str, default, typ: str = "string"):
-        return F.when(~present(v, path), default).otherwise(F.try_variant_get(v, path, typ))
-
-    return [
-        F.try_variant_get(v, "$.id", "string").alias("message_id"),
-        key_or("$.threadId", F.lit("")).alias("thread_id"),
-        header_or("from", "Unknown").alias("sender"),
-        header_or("to", "Unknown").alias("recipient"),
-        header_or("subject", "No Subject").alias("subject"),
-        header_or("date", "Unknown Date").alias("date_raw"),
-        key_or("$.snippet", F.lit("No snippet available")).alias("snippet"),
-        body["body_text"].alias("body_text"),
-        body["body_html"].alias("body_html"),
-        attachments.alias("attachments"),
-        F.size(attachments).cast("int").alias("attachment_count"),
-        get_string(v, "$.internalDate").alias("internal_raw"),
-        F.try_variant_get(v, "$.sizeEstimate", "int").alias("size_estimate"),
-        key_or("$.labelIds", F.array().cast("array<string>"), "array<string>").alias("label_ids"),
-        headers.alias("headers"),
-        F.coalesce(complete, F.lit(True)).alias("tree_complete"),
-    ]
+def _header_or(name: str, default: str):
+    headers = F.col("headers")
+    return F.when(mime.header_present(headers, name), mime.header_value(headers, name)).otherwise(F.lit(default))
+
+
+def _key_or(path: str, default, typ: str = "string"):
+    v = F.col("v")
+    return F.when(~present(v, path), default).otherwise(F.try_variant_get(v, path, typ))
 
 
 def flat_messages(lines: DataFrame, max_depth: int = mime.DEFAULT_MAX_DEPTH) -> DataFrame:
@@ -72,17 +46,51 @@ def flat_messages(lines: DataFrame, max_depth: int = mime.DEFAULT_MAX_DEPTH) ->
     (``array<struct<position, attachment_id, filename, mime_type, size_bytes>>``),
     ``internal_raw``, ``headers``, ``tree_complete`` and the winning line's
     ``path`` and ``line_no``.
+
+    The extraction is staged: each array that several fields read (the
+    walked parts, their small field structs, the header list, the
+    attachments) is computed once in its own projection, and the variant
+    subtrees are dropped as soon as the small fields are out.
     """
     parsed = (
-        parse_mail_lines(lines).where(F.col("reason").isNull())
+        parse_mail_lines(spread(lines)).where(F.col("reason").isNull())
         .withColumn("payload", F.try_variant_get(F.col("v"), "$.payload", "variant"))
+        # A JSON null payload is treated like an absent one.
+        .withColumn("has_payload", F.col("payload").isNotNull()
+                    & ~F.coalesce(F.is_variant_null(F.col("payload")), F.lit(False)))
     )
     walked = parsed.withColumn("walked", mime.walk_parts(F.col("payload"), max_depth))
-    fields = walked.select(
+    staged = walked.select(
+        "v", "payload", "has_payload", "exported_at", "path", "line_no",
+        F.transform("walked", lambda n: mime.node_fields(n["v"])).alias("nodes"),
+        F.coalesce(F.forall("walked", lambda n: n["done"]), F.lit(True)).alias("tree_complete"),
+        F.when(F.col("has_payload"), mime.header_entries(F.col("payload"))).otherwise(
+            F.array().cast("array<struct<name:string,value:string>>")).alias("headers"),
+    )
+    parts = staged.select(
+        "*",
+        mime.bodies(F.col("payload"), F.col("has_payload"), F.col("nodes")).alias("body"),
+        mime.attachment_parts(F.col("payload"), F.col("has_payload"), F.col("nodes")).alias("attachments"),
+    )
+    fields = parts.select(
         F.struct(F.col("exported_at"), F.col("path"), F.col("line_no")).alias("order_key"),
         F.col("exported_at").alias("processing_timestamp"),
         "path", "line_no",
-        *_message_fields(F.col("v"), F.col("payload"), F.col("walked")),
+        F.try_variant_get(F.col("v"), "$.id", "string").alias("message_id"),
+        _key_or("$.threadId", F.lit("")).alias("thread_id"),
+        _header_or("from", "Unknown").alias("sender"),
+        _header_or("to", "Unknown").alias("recipient"),
+        _header_or("subject", "No Subject").alias("subject"),
+        _header_or("date", "Unknown Date").alias("date_raw"),
+        _key_or("$.snippet", F.lit("No snippet available")).alias("snippet"),
+        F.col("body.body_text").alias("body_text"),
+        F.col("body.body_html").alias("body_html"),
+        "attachments",
+        F.size("attachments").cast("int").alias("attachment_count"),
+        get_string(F.col("v"), "$.internalDate").alias("internal_raw"),
+        F.try_variant_get(F.col("v"), "$.sizeEstimate", "int").alias("size_estimate"),
+        _key_or("$.labelIds", F.array().cast("array<string>"), "array<string>").alias("label_ids"),
+        "headers", "tree_complete",
     )
     row_cols = [c for c in fields.columns if c not in ("order_key", "message_id")]
     first = fields.groupBy("message_id").agg(

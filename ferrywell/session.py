@@ -41,3 +41,15 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """Materialize ``df`` in the shared checkpoint folder and cut its lineage."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread ``df`` over the cluster's cores when its scan yields fewer
+    partitions than there are cores (a small file with one row group), so
+    that the costly per-row work after it runs in parallel. Inputs with
+    enough partitions, which is every large input, pass through unchanged
+    and without a shuffle."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
