@@ -90,10 +90,17 @@ def pdf_pages(data: bytes) -> list[str]:
     return pages
 
 
-def _as_udf(decoder: Callable[[bytes], list[str] | None]):
+def _decoder_udf(docx_decoder: Callable[[bytes], list[str] | None],
+                 pdf_decoder: Callable[[bytes], list[str]]):
     @pandas_udf("array<string>")
-    def decode(content: pd.Series) -> pd.Series:
-        return content.map(lambda b: None if b is None else decoder(bytes(b)))
+    def decode(file_type: pd.Series, content: pd.Series) -> pd.Series:
+        def one(kind, data):
+            if data is None:
+                return None
+            if kind == ".docx":
+                return docx_decoder(bytes(data))
+            return pdf_decoder(bytes(data))
+        return pd.Series([one(k, d) for k, d in zip(file_type, content)], dtype=object)
 
     return decode
 
@@ -103,24 +110,38 @@ def _joined(parts: Column) -> Column:
     return F.array_join(kept, "\n")
 
 
+def extract_text(files: DataFrame, types: tuple[str, ...] = (".txt", ".docx", ".pdf"),
+                 docx_decoder: Callable[[bytes], list[str] | None] = docx_paragraphs,
+                 pdf_decoder: Callable[[bytes], list[str]] = pdf_pages) -> DataFrame:
+    """Document rows (path, content) of the given suffixes to (path,
+    file_type, text, error), in one pass.
+
+    TXT is decoded natively. Only Word and PDF bytes cross to Python, in
+    Arrow batches, where the decoders split them into paragraphs or pages;
+    stripping, dropping blanks and joining stay native. A Word file that
+    cannot be read gives error 'unreadable'; a PDF that cannot be read gives
+    empty text.
+    """
+    sfx = suffix(file_name(F.col("path")))
+    typed = spread(files.select("path", "content", sfx.alias("file_type")).where(F.col("file_type").isin(list(types))))
+    binary = F.col("file_type").isin(".docx", ".pdf")
+    parts = _decoder_udf(docx_decoder, pdf_decoder)(F.col("file_type"), F.when(binary, F.col("content")))
+    decoded = typed.withColumn("parts", parts)
+    ft = F.col("file_type")
+    text = (F.when(ft == ".txt", txt_text(F.col("content")))
+            .when(ft == ".docx", F.when(F.col("parts").isNotNull(), _joined(F.col("parts"))))
+            .otherwise(F.coalesce(_joined(F.col("parts")), F.lit(""))))
+    error = F.when((ft == ".docx") & F.col("parts").isNull(), F.lit("unreadable"))
+    return decoded.select("path", "file_type", text.alias("text"), error.alias("error"))
+
+
 def extract_documents(files: DataFrame,
                       docx_decoder: Callable[[bytes], list[str] | None] = docx_paragraphs) -> DataFrame:
     """TXT and DOCX rows (path, content) to (path, file_type, text, error)."""
-    typed = spread(files.select("path", "content", suffix(file_name(F.col("path"))).alias("file_type")))
-    txt = typed.where(F.col("file_type") == ".txt").select(
-        "path", "file_type", txt_text(F.col("content")).alias("text"), F.lit(None).cast("string").alias("error"))
-    docx = typed.where(F.col("file_type") == ".docx").withColumn("parts", _as_udf(docx_decoder)(F.col("content")))
-    docx = docx.select("path", "file_type",
-                       F.when(F.col("parts").isNotNull(), _joined(F.col("parts"))).alias("text"),
-                       F.when(F.col("parts").isNull(), F.lit("unreadable")).alias("error"))
-    return txt.unionByName(docx)
+    return extract_text(files, (".txt", ".docx"), docx_decoder=docx_decoder)
 
 
 def extract_pdf_text(files: DataFrame, pdf_decoder: Callable[[bytes], list[str]] = pdf_pages) -> DataFrame:
     """PDF rows to text: stripped non-blank pages joined by LF; '' when nothing
     can be read."""
-    typed = spread(files.select("path", "content", suffix(file_name(F.col("path"))).alias("file_type")).where(
-        F.col("file_type") == ".pdf"))
-    pages = typed.withColumn("parts", _as_udf(pdf_decoder)(F.col("content")))
-    return pages.select("path", "file_type", F.coalesce(_joined(F.col("parts")), F.lit("")).alias("text"),
-                        F.lit(None).cast("string").alias("error"))
+    return extract_text(files, (".pdf",), pdf_decoder=pdf_decoder)

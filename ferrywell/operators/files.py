@@ -17,6 +17,7 @@ from ferrywell.functions.names import (
     NATIVE_TEXT_TYPES, file_name, is_native_document, landing_path, sanitize_name, suffix, title,
 )
 from ferrywell.operators.numbering import number_rows
+from ferrywell.session import with_one_row
 
 # Suffixes that the drive download treats as audio and as text documents.
 AUDIO_SUFFIXES = [".mp3", ".m4a", ".wav", ".ogg", ".flac", ".aac", ".wma"]
@@ -82,8 +83,8 @@ def transfer_summary(spark: SparkSession, statuses: DataFrame) -> DataFrame:
         F.coalesce("total", F.lit(0)).cast("long").alias("total"))
     grand = rows.agg(F.sum("successful").alias("successful"), F.sum("total").alias("total")).select(
         F.lit("total").alias("kind"), F.col("successful").cast("long"), F.col("total").cast("long"))
-    ok = grand.select(F.col("kind").alias("_grand"), (F.col("successful") == F.col("total")).alias("run_ok"))
-    return rows.unionByName(grand).withColumn("_grand", F.lit("total")).join(ok, "_grand").drop("_grand")
+    ok = grand.select((F.col("successful") == F.col("total")).alias("run_ok"))
+    return with_one_row(rows.unionByName(grand), ok)
 
 
 def plan_source_deletes(plan: DataFrame, delete_audio: bool = False, delete_text: bool = False,

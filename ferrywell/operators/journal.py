@@ -19,6 +19,7 @@ from ferrywell.functions.names import file_name, suffix, title
 from ferrywell.functions.text import is_blank, py_strip
 from ferrywell.operators.mailstore import row_key
 from ferrywell.operators.numbering import number_rows
+from ferrywell.session import with_one_row
 
 # Leading and trailing white space that JSON itself allows.
 _JSON_WS = r"^[ \t\n\r]+|[ \t\n\r]+$"
@@ -108,7 +109,7 @@ def upsert_source_files(known: DataFrame, batch_paths: DataFrame, as_of: Column)
            .distinct().join(stored.select("path"), "path", "left_anti"))
     top = stored.agg(F.coalesce(F.max("source_id"), F.lit(0)).alias("_top"))
     numbered = number_rows(new, [F.col("path").asc()], "_n")
-    fresh = numbered.withColumn("_k", F.lit(1)).join(top.withColumn("_k", F.lit(1)), "_k").select(
+    fresh = with_one_row(numbered, top).select(
         "path", (F.col("_top") + F.col("_n")).alias("source_id"), F.lit(True).alias("is_new"),
         as_of.alias("created_at"))
     return stored.select("path", "source_id", F.lit(False).alias("is_new"), "created_at").unionByName(fresh)
@@ -225,8 +226,6 @@ def plan_columns(routing: bool = False, forced_language: str | None = None, prob
 
 
 def with_batch_totals(rows: DataFrame, total_name: str, valid_name: str, valid: Column) -> DataFrame:
-    """Attach the batch's row count and valid count to every row. The totals
-    are one aggregated row, joined on a constant key."""
+    """Attach the batch's row count and valid count to every row."""
     totals = rows.agg(F.count(F.lit(1)).alias(total_name), F.count_if(valid).alias(valid_name))
-    return (rows.withColumn("_batch", F.lit(1))
-            .join(totals.withColumn("_batch", F.lit(1)), "_batch").drop("_batch"))
+    return with_one_row(rows, totals)

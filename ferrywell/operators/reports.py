@@ -162,11 +162,13 @@ def run_summary(run_log: DataFrame) -> DataFrame:
 def usage_rollup(runs: DataFrame, prices: DataFrame) -> DataFrame:
     """Runs, tokens and cost by (model, day), by model, and in total.
 
-    ``runs`` has model, day, input_tokens, output_tokens. The price table is a
-    fixed, small list of models and is broadcast.
+    ``runs`` has model, day, input_tokens, output_tokens. A run's cost is
+    unknown when its model, a price or a token count is missing; unknown
+    costs count in ``unpriced_runs``. The day and model levels come from one
+    ``rollup``; the total comes from a global aggregate, which has its one
+    row even when there are no runs.
     """
-    p = F.broadcast(prices.select("model", "input_per_million", "output_per_million"))
-    priced = runs.join(p, "model", "left")
+    priced = runs.join(prices.select("model", "input_per_million", "output_per_million"), "model", "left")
     cost = (F.col("input_tokens") / 1e6 * F.col("input_per_million")
             + F.col("output_tokens") / 1e6 * F.col("output_per_million"))
     priced = priced.withColumn("cost", cost)
@@ -178,10 +180,9 @@ def usage_rollup(runs: DataFrame, prices: DataFrame) -> DataFrame:
         F.count_if(F.col("cost").isNull()).alias("unpriced_runs"),
     ]
     cols = ["level", "model", "day", "runs", "input_tokens", "output_tokens", "cost", "unpriced_runs"]
-    by_day = priced.groupBy("model", "day").agg(*measures).withColumn("level", F.lit("day"))
-    by_model = (priced.groupBy("model").agg(*measures).withColumn("level", F.lit("model"))
-                .withColumn("day", F.lit(None).cast("date")))
-    # A global aggregate always returns one row, so the total exists even with no runs.
+    levels = (priced.rollup("model", "day").agg(*measures, F.grouping_id().alias("_g"))
+              .where(F.col("_g") < 3)
+              .withColumn("level", F.when(F.col("_g") == 0, F.lit("day")).otherwise(F.lit("model"))))
     total = (priced.agg(*measures).withColumn("level", F.lit("total"))
              .withColumn("model", F.lit(None).cast("string")).withColumn("day", F.lit(None).cast("date")))
-    return by_day.select(*cols).unionByName(by_model.select(*cols)).unionByName(total.select(*cols))
+    return levels.select(*cols).unionByName(total.select(*cols))

@@ -71,24 +71,16 @@ def ingest_transcripts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _documents(spark: SparkSession, root: str, with_pdf: bool) -> DataFrame:
-    files = _unprocessed(spark, root).where(F.col("kind") == "text").join(
-        _t(spark, root, "landed_files").select("path", "content"), "path")
-    out = X.extract_documents(files)
-    if with_pdf:
-        out = out.unionByName(X.extract_pdf_text(files))
-    return out
+    files = _unprocessed(spark, root).where(F.col("kind") == "text")
+    return X.extract_text(files) if with_pdf else X.extract_documents(files)
 
 
 def extract_documents(spark: SparkSession, root: str) -> DataFrame:
-    files = FS.scan_files(_t(spark, root, "landed_files")).where(F.col("kind") == "text").join(
-        _t(spark, root, "landed_files").select("path", "content"), "path")
-    return X.extract_documents(files)
+    return X.extract_documents(FS.scan_files(_t(spark, root, "landed_files")))
 
 
 def extract_pdf_text(spark: SparkSession, root: str) -> DataFrame:
-    files = FS.scan_files(_t(spark, root, "landed_files")).where(F.col("kind") == "text").join(
-        _t(spark, root, "landed_files").select("path", "content"), "path")
-    return X.extract_pdf_text(files)
+    return X.extract_pdf_text(FS.scan_files(_t(spark, root, "landed_files")))
 
 
 def ingest_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -117,8 +109,7 @@ def files_to_journal_batch(spark: SparkSession, landed: DataFrame, known: DataFr
     seen = known.select("path").unionByName(stored.select("path"))
     candidates = FO.unprocessed_files(FS.scan_files(landed), seen)
 
-    docs_in = candidates.where(F.col("kind") == "text").join(landed.select("path", "content"), "path")
-    extracted = X.extract_documents(docs_in).unionByName(X.extract_pdf_text(docs_in))
+    extracted = X.extract_text(candidates.where(F.col("kind") == "text"))
     doc_rows = J.document_rows(extracted)
     doc_journal = J.document_journal(doc_rows)
 

@@ -3,6 +3,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,8 +35,22 @@ def _flat(spark: SparkSession, root: str) -> DataFrame:
     return M.flat_messages(_lines(spark, root))
 
 
-def _ingest(spark: SparkSession, root: str) -> S.IngestResult:
-    return S.ingest_messages(S.empty_tables(spark), _flat(spark, root), _labels(spark, root))
+@dataclass
+class _Stored:
+    tables: S.MailTables     # the five stored tables, read back from the store
+    accepted: DataFrame      # flat rows the job saved
+    rejects: DataFrame       # (message_id, reasons) of refused messages
+    relabels: DataFrame      # new label sets of the saved messages
+
+
+def _ingest(spark: SparkSession, root: str) -> _Stored:
+    """Run the mail job over every export line into a fresh store below the
+    checkpoint root; reports then read the stored Parquet tables, as they
+    would in production, instead of recomputing the ingest per table."""
+    r = _run_job(spark, root, relabel=True)
+    rejects = (r.quarantine.where(F.col("source") == "message").groupBy(F.col("item").alias("message_id"))
+               .agg(F.collect_list("reason").alias("reasons")))
+    return _Stored(r.tables, r.accepted, rejects, r.relabels)
 
 
 def _summary(spark: SparkSession, root: str) -> DataFrame:
@@ -146,12 +162,10 @@ def upsert_labels(spark: SparkSession, root: str) -> DataFrame:
         "label_id", "name", "label_type", F.coalesce("link_count", F.lit(0)).cast("long").alias("link_count"))
 
 
-def relabel_messages(spark: SparkSession, root: str, add=("Processed",), remove=("INBOX",)) -> DataFrame:
-    result = _ingest(spark, root)
-    known = M.known_labels(spark, _labels(spark, root))
-    add_ids = [x if x is not None else n for x, n in zip(M.resolve_label_ids(known, list(add)), add)]
-    remove_ids = [x for x in M.resolve_label_ids(known, list(remove)) if x is not None]
-    return S.relabel(result.accepted, add_ids, remove_ids)
+def relabel_messages(spark: SparkSession, root: str) -> DataFrame:
+    """New label sets of the saved messages, with the default change: add
+    Processed and remove INBOX."""
+    return _ingest(spark, root).relabels
 
 
 DEFAULT_LABEL_REQUESTS = (("Processed", "add"), ("INBOX", "remove"), ("Archived", "add"), ("Old", "remove"))

@@ -46,6 +46,7 @@ def load_tables(store: BatchStore, before: int | None = None) -> S.MailTables:
 
 @dataclass
 class MailBatchResult:
+    tables: S.MailTables    # the five stored tables after the batch
     messages: DataFrame     # stored messages table after the batch
     accepted: DataFrame     # flat rows saved by this batch
     relabels: DataFrame
@@ -88,6 +89,7 @@ def ingest_mail_batch(spark: SparkSession, lines: DataFrame, store_root: str, ba
         store.write("relabels", S.relabel(accepted, add_ids, remove_ids), batch_id)
 
     return MailBatchResult(
+        tables=load_tables(store),
         messages=store.rows("messages", S.MESSAGE_SCHEMA),
         accepted=accepted,
         relabels=store.rows("relabels", RELABEL_SCHEMA),

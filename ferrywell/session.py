@@ -6,6 +6,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -53,3 +54,11 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def with_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Append the columns of ``one_row``, a global aggregate, to every row of
+    ``df``. A global aggregate has exactly one row, so broadcasting it is
+    safe at any scale, and no row of ``df`` moves."""
+    return (df.withColumn("_one", F.lit(1))
+            .join(F.broadcast(one_row.withColumn("_one", F.lit(1))), "_one").drop("_one"))

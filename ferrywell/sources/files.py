@@ -26,12 +26,13 @@ def scan_listing(listing: DataFrame, folders: DataFrame) -> DataFrame:
     """Untrashed direct children of the configured folders, numbered by
     (folder order, creation time with nulls last, id).
 
-    The folder table is a fixed configuration list and is broadcast. A file in
-    two configured folders appears once per folder.
+    A file in two configured folders appears once per folder. The folder
+    table is a short configuration list; Spark broadcasts it when its size
+    allows.
     """
     rows = listing.dropDuplicates().where(F.col("trashed") == F.lit(False))
     per_folder = rows.select("*", F.explode(F.array_distinct("parents")).alias("folder_id"))
-    cfg = F.broadcast(folders.select("folder_id", "folder_pos"))
+    cfg = folders.select("folder_id", "folder_pos")
     placed = per_folder.join(cfg, "folder_id").select(
         "folder_id", "folder_pos", "id", "name", "mimeType",
         F.when(F.col("size").rlike(r"^[0-9]+$"), F.col("size").try_cast("long")).alias("size"),
@@ -47,21 +48,19 @@ def scan_listing(listing: DataFrame, folders: DataFrame) -> DataFrame:
 def scan_files(files: DataFrame, root: str = "landing", recursive: bool = False,
                audio: Sequence[str] = tuple(AUDIO_SCAN_SUFFIXES),
                text: Sequence[str] = tuple(TEXT_SCAN_SUFFIXES)) -> DataFrame:
-    """Landed files that are audio or text candidates.
+    """Landed files that are audio or text candidates, with their ``kind``
+    and every input column (content included, so extraction needs no join).
 
     By default only files exactly one folder below ``root`` count; recursive
-    mode takes any depth. Suffixes compare case-insensitively.
+    mode takes any depth. Suffixes compare case-insensitively. Paths are
+    unique in a file listing, so no de-duplication (and no shuffle) is done.
     """
     prefix = root.rstrip("/") + "/"
-    base = files.select("path", "modificationTime", "length", *(
-        ["ctime"] if "ctime" in files.columns else [])).dropDuplicates(["path"])
+    base = files if "ctime" in files.columns else files.withColumn("ctime", F.lit(None).cast("timestamp"))
     depth = path_depth(F.col("path")) - (len(prefix.split("/")) - 1)
     under = F.col("path").startswith(prefix)
     depth_ok = (depth >= 1) if recursive else (depth == 2)
     sfx = suffix(file_name(F.col("path")))
     kind = (F.when(sfx.isin(list(audio)), F.lit("audio"))
             .when(sfx.isin(list(text)), F.lit("text")))
-    out = base.where(under & depth_ok).withColumn("kind", kind).where(F.col("kind").isNotNull())
-    if "ctime" not in out.columns:
-        out = out.withColumn("ctime", F.lit(None).cast("timestamp"))
-    return out.select("path", "kind", "modificationTime", "length", "ctime")
+    return base.where(under & depth_ok & kind.isNotNull()).withColumn("kind", kind)
