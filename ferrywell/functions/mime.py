@@ -92,10 +92,12 @@ def header_entries(payload: Column) -> Column:
             F.when(~present(h, "$.value"), F.lit("")).otherwise(get_string(h, "$.value")).alias("value"),
         ),
     )
+    # Keep an entry only when no later entry has its name: its position
+    # from the end equals the first position of its name in the reversed names.
+    names_rev = F.reverse(F.transform(entries, lambda e: e["name"]))
     return F.filter(
         entries,
-        lambda e, i: ~F.exists(F.slice(entries, i + 2, F.greatest(F.size(entries), F.lit(1))),
-                               lambda later: later["name"] == e["name"]),
+        lambda e, i: F.array_position(names_rev, e["name"]) == F.size(entries) - i,
     )
 
 

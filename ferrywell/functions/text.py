@@ -24,11 +24,14 @@ def is_blank(col: Column) -> Column:
 def base64url_decode(col: Column) -> Column:
     """Decode base64url text to bytes; null when it is not valid.
 
-    Padding is optional. Any character outside ``A-Z a-z 0-9 - _`` makes the
-    value invalid, as does a length that no byte string can have.
+    Padding is optional (at most two '='). Any character outside
+    ``A-Z a-z 0-9 - _`` makes the value invalid, as does a length that no
+    byte string can have. One regular-expression pass validates; the
+    decoding itself is Spark's strict base64.
     """
-    core = F.regexp_extract(col, r"^([A-Za-z0-9_-]*)={0,2}$", 1)
-    valid = col.rlike(r"^[A-Za-z0-9_-]*={0,2}$") & ((F.length(core) % 4) != 1)
+    core = F.rtrim(col, F.lit("="))
+    valid = ((F.length(col) - F.length(core) <= 2) & core.rlike("^[A-Za-z0-9_-]*$")
+             & ((F.length(core) % 4) != 1))
     standard = F.translate(core, "-_", "+/")
     padded = F.concat(standard, F.repeat(F.lit("="), ((F.lit(4) - F.length(core) % 4) % 4).cast("int")))
     return F.when(valid, F.try_to_binary(padded, F.lit("base64")))
