@@ -53,3 +53,14 @@ def header_date_to_timestamp(raw: Column) -> Column:
     )
     parsed = F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss Z"))
     return F.when(matched & month.isNotNull(), parsed)
+
+
+def utc_date(ts: Column) -> Column:
+    """Calendar date of an instant in UTC, whatever the session time zone."""
+    local = ts.cast("timestamp_ntz")
+    return F.to_date(F.convert_timezone(F.current_timezone(), F.lit("UTC"), local))
+
+
+def utc_midnight(day: Column) -> Column:
+    """The instant at which ``day`` starts in UTC."""
+    return F.to_timestamp(F.concat(day.cast("string"), F.lit(" 00:00:00+00:00")))

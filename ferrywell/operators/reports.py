@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ferrywell.functions.times import utc_date, utc_midnight
 from ferrywell.operators.mailstore import MailTables
 from ferrywell.operators.numbering import number_rows
 
@@ -85,14 +86,15 @@ def processing_stats(summary: DataFrame) -> DataFrame:
 
 
 def _midnight_days_before(as_of: Column, days: int) -> Column:
-    return F.to_timestamp(F.date_sub(F.to_date(as_of), days))
+    """Midnight UTC, ``days`` calendar days before the UTC date of ``as_of``."""
+    return utc_midnight(F.date_sub(utc_date(as_of), days))
 
 
 def daily_activity(messages: DataFrame, as_of: Column) -> DataFrame:
     """Messages per UTC ingest day from midnight seven days before ``as_of``."""
     return (
         messages.where(F.col("created_at") >= _midnight_days_before(as_of, 7))
-        .groupBy(F.to_date("created_at").alias("day"))
+        .groupBy(utc_date(F.col("created_at")).alias("day"))
         .agg(F.count(F.lit(1)).alias("message_count"))
         .orderBy(F.col("day").desc())
     )

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ferrywell.functions.times import utc_date
 from ferrywell.operators import extract as X
 from ferrywell.operators import files as FO
 from ferrywell.operators import inference as I
@@ -200,7 +201,7 @@ def detect_language(spark: SparkSession, root: str) -> DataFrame:
 def _runs_with_day(spark: SparkSession, root: str) -> DataFrame:
     accepted = _accepted(spark, root)
     rows = J.transcript_journal(accepted)
-    days = accepted.select("path", F.to_date("modificationTime").alias("day"))
+    days = accepted.select("path", utc_date(F.col("modificationTime")).alias("day"))
     return (rows.runs.select("run_id", "path", "model")
             .join(rows.usage.select("run_id", "input_tokens", "output_tokens"), "run_id")
             .join(days, "path"))

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ferrywell.functions.times import utc_date
 from ferrywell.operators import attachments as A
 from ferrywell.operators import journal as J
 from ferrywell.operators import mail as M
@@ -239,7 +240,7 @@ def _downloaded(spark: SparkSession, root: str) -> DataFrame:
     accepted = M.check_constraints(flat).where(F.col("accepted")).select("message_id")
     parts = M.message_attachments(flat).join(accepted, "message_id", "left_semi")
     status = A.attachment_status(parts, _attachment_data(spark, root)).where(F.col("status") == "downloaded")
-    named = status.withColumn("folder", F.to_date("fetched_at")).withColumn(
+    named = status.withColumn("folder", utc_date(F.col("fetched_at"))).withColumn(
         "safe", A.safe_mail_name(F.col("filename")))
     return A.unique_filenames(named, "folder", "safe",
                               [F.col("fetched_at").asc(), F.col("message_id").asc(), F.col("position").asc()])

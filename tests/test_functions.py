@@ -98,3 +98,17 @@ def test_landing_path(spark, seq, name, mime, want):
     df = spark.createDataFrame([(seq, "id", name, mime)], "seq long, id string, name string, mime string")
     got = df.select(landing_path(F.col("seq"), F.col("id"), F.col("name"), F.col("mime")).alias("p")).first().p
     assert got == want
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/Los_Angeles", "Asia/Tokyo"])
+def test_utc_day_ignores_session_zone(spark, zone):
+    from ferrywell.functions.times import utc_date, utc_midnight
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        df = one_col(spark, ["2025-03-31T23:30:00Z", "2025-03-31T00:30:00Z"]).select(F.to_timestamp("x").alias("t"))
+        got = df.select(utc_date(F.col("t")).alias("d"),
+                        F.unix_timestamp(utc_midnight(utc_date(F.col("t")))).alias("u")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert [(r.d, r.u) for r in got] == [(dt.date(2025, 3, 31), 1743379200)] * 2
