@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ferrywell.functions.text import base64url_decode, utf8_text
+from ferrywell.functions.text import base64url_decode, py_strip, utf8_text
 
 DEFAULT_MAX_DEPTH = 12
 
@@ -180,3 +180,11 @@ def attachment_parts(payload: Column, has_payload: Column, nodes: Column) -> Col
             n["size_bytes"].alias("size_bytes"),
         ),
     )
+
+
+def bare_address(sender: Column) -> Column:
+    """The address inside the last '<...>' of a sender, else the whole
+    sender; stripped of white space and lower-cased."""
+    inside = F.regexp_extract(sender, r"(?s)^.*<([^<>]*)>", 1)
+    has_angle = sender.rlike(r"(?s)<[^<>]*>")
+    return F.lower(py_strip(F.when(has_angle, inside).otherwise(sender)))

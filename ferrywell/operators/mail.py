@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from ferrywell.functions import mime
 from ferrywell.functions.mime import get_string, present
-from ferrywell.functions.text import py_strip
 from ferrywell.functions.times import epoch_to_timestamp, header_date_to_timestamp
 from ferrywell.session import spread
 from ferrywell.sources.mail import parse_mail_lines
@@ -214,10 +213,7 @@ def check_constraints(flat: DataFrame) -> DataFrame:
 def allowed_senders(flat: DataFrame, patterns: Sequence[str] = ("*@example.com", "alerts@*")) -> DataFrame:
     """Messages whose bare sender address matches any '*' wildcard pattern,
     ignoring case; an empty list keeps every message."""
-    inside = F.regexp_extract("sender", r"(?s)^.*<([^<>]*)>", 1)
-    has_angle = F.col("sender").rlike(r"(?s)<[^<>]*>")
-    address = F.lower(py_strip(F.when(has_angle, inside).otherwise(F.col("sender"))))
-    out = flat.select("message_id", address.alias("address"))
+    out = flat.select("message_id", mime.bare_address(F.col("sender")).alias("address"))
     if not patterns:
         return out
     regex = "^(?:" + "|".join(

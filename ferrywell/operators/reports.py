@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ferrywell.functions.mime import bare_address
 from ferrywell.functions.times import utc_date, utc_midnight
 from ferrywell.operators.mailstore import MailTables
 from ferrywell.operators.numbering import number_rows
@@ -188,3 +189,28 @@ def usage_rollup(runs: DataFrame, prices: DataFrame) -> DataFrame:
     total = (priced.agg(*measures).withColumn("level", F.lit("total"))
              .withColumn("model", F.lit(None).cast("string")).withColumn("day", F.lit(None).cast("date")))
     return levels.select(*cols).unionByName(total.select(*cols))
+
+
+def sender_domains(messages: DataFrame) -> DataFrame:
+    """Stored messages per sender domain (after the last '@' of the bare,
+    lower-cased address; null when there is none), with the number of
+    distinct raw senders and of threads. Most first."""
+    address = bare_address(F.col("sender"))
+    domain = F.when(address.contains("@"), F.substring_index(address, "@", -1))
+    return (messages.groupBy(domain.alias("domain"))
+            .agg(F.count(F.lit(1)).alias("messages"), F.count_distinct("sender").alias("senders"),
+                 F.count_distinct("thread_id").alias("threads"))
+            .orderBy(F.col("messages").desc(), F.col("domain").asc_nulls_last()))
+
+
+def attachment_types(status: DataFrame) -> DataFrame:
+    """Attachments per MIME type with their download outcome: counts per
+    status and the declared and decoded bytes (sums ignore nulls, 0 when
+    none)."""
+    return (status.groupBy("mime_type")
+            .agg(F.count(F.lit(1)).alias("attachments"),
+                 F.count_if(F.col("status") == "downloaded").alias("downloaded"),
+                 F.count_if(F.col("status") == "failed").alias("failed"),
+                 F.coalesce(F.sum("size_bytes"), F.lit(0)).cast("long").alias("declared_bytes"),
+                 F.coalesce(F.sum("decoded_bytes"), F.lit(0)).cast("long").alias("decoded_bytes"))
+            .orderBy(F.col("attachments").desc(), F.col("mime_type").asc_nulls_last()))

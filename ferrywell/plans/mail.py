@@ -261,6 +261,18 @@ def write_attachments(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(out).select("message_id", "attachment_id", "ingest_date", "file_name", "size_bytes")
 
 
+def sender_domains(spark: SparkSession, root: str) -> DataFrame:
+    """Stored messages per sender domain."""
+    return R.sender_domains(_ingest(spark, root).tables.messages)
+
+
+def attachment_types(spark: SparkSession, root: str) -> DataFrame:
+    """Attachments of every flattened message per MIME type, with how many
+    were downloaded or failed and their declared and decoded bytes."""
+    parts = M.message_attachments(_flat(spark, root))
+    return R.attachment_types(A.attachment_status(parts, _attachment_data(spark, root)))
+
+
 def reject_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rejected inputs per (source, reason) over mail lines, flat messages and
     transcript responses."""
@@ -569,3 +581,15 @@ SELECT message_id,
   NOT list_contains(b, add_id) OR list_contains(b, 'INBOX') AS changed
 FROM before, ids
 """
+
+SENDER_DOMAINS_SQL = MAIL_TABLES_SQL + r"""
+, addr AS (
+  SELECT sender, thread_id,
+         lower(regexp_replace(CASE WHEN regexp_matches(sender, '<[^<>]*>')
+                                   THEN regexp_extract(sender, '^.*<([^<>]*)>', 1) ELSE sender END,
+                              '^""" + _WS + r"""+|""" + _WS + r"""+$', '', 'g')) AS a
+  FROM messages)
+SELECT CASE WHEN contains(a, '@') THEN regexp_extract(a, '[^@]*$', 0) END AS domain,
+       count(*) AS messages, count(DISTINCT sender) AS senders, count(DISTINCT thread_id) AS threads
+FROM addr GROUP BY 1
+"""
