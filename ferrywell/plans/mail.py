@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ferrywell.functions.text import base64url_decode
 from ferrywell.functions.times import utc_date
 from ferrywell.operators import attachments as A
 from ferrywell.operators import journal as J
@@ -235,11 +236,12 @@ def attachment_status(spark: SparkSession, root: str, downloads: bool = True,
 
 def _downloaded(spark: SparkSession, root: str) -> DataFrame:
     """Downloaded attachments of accepted messages, with their folder (UTC
-    date of the fetch) and their unique safe file name."""
-    flat = _flat(spark, root)
-    accepted = M.check_constraints(flat).where(F.col("accepted")).select("message_id")
-    parts = M.message_attachments(flat).join(accepted, "message_id", "left_semi")
-    status = A.attachment_status(parts, _attachment_data(spark, root)).where(F.col("status") == "downloaded")
+    date of the fetch) and their unique safe file name. Only narrow rows
+    take part in the naming; the bytes are decoded again at the write."""
+    accepted = M.check_constraints(_flat(spark, root)).where(F.col("accepted"))
+    parts = M.message_attachments(accepted)
+    status = A.attachment_status(parts, _attachment_data(spark, root), with_bytes=False).where(
+        F.col("status") == "downloaded")
     named = status.withColumn("folder", utc_date(F.col("fetched_at"))).withColumn(
         "safe", A.safe_mail_name(F.col("filename")))
     return A.unique_filenames(named, "folder", "safe",
@@ -254,10 +256,13 @@ def write_attachments(spark: SparkSession, root: str) -> DataFrame:
     """Store the decoded bytes under ``ingest_date=<date>/`` in a fresh folder
     below the checkpoint root, and list what was stored."""
     out = scratch_folder(spark, "attachments")
-    rows = _downloaded(spark, root).select(
+    names = _downloaded(spark, root).select(
         "message_id", "attachment_id", F.col("folder").alias("ingest_date"), "file_name",
-        F.col("decoded_bytes").alias("size_bytes"), F.col("bytes").alias("content"))
-    rows.write.mode("overwrite").partitionBy("ingest_date").parquet(out)
+        F.col("decoded_bytes").alias("size_bytes"))
+    content = A.first_fetch(_attachment_data(spark, root)).select(
+        "message_id", "attachment_id", base64url_decode(F.col("data")).alias("content"))
+    names.join(content, ["message_id", "attachment_id"]).write.mode("overwrite").partitionBy(
+        "ingest_date").parquet(out)
     return spark.read.parquet(out).select("message_id", "attachment_id", "ingest_date", "file_name", "size_bytes")
 
 

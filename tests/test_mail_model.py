@@ -49,3 +49,48 @@ def test_allowed_senders_matches_model(spark, data_dir):
     got = {r.message_id: r.address for r in
            M.allowed_senders(M.flat_messages(read_table(spark, folder, "mail_lines")), patterns).collect()}
     assert got == want
+
+
+def model_attachments(folder):
+    """(message_id, position) -> (attachment_id, status, decoded, fetched_at, filename, accepted)."""
+    flat = model_flat(folder)
+    fetched = {}
+    for mid, aid, data, ts in duckdb.sql(
+            f"select message_id, attachment_id, data, fetched_at from '{folder}/attachment_data.parquet'").fetchall():
+        key, cand = (mid, aid), (models.timestamp_utc(ts), data)
+        if key not in fetched or cand < fetched[key]:
+            fetched[key] = cand
+    out = {}
+    for mid, m in flat.items():
+        accepted = not models.check(m)
+        for pos, aid, fn, _mime, _size in m["attachments"]:
+            ts, data = fetched.get((mid, aid), (None, None))
+            raw = models.b64url(data) if data is not None else None
+            ok = raw is not None and len(raw) <= 10 * 1024 * 1024
+            out[(mid, pos)] = (aid, "downloaded" if ok else "failed", len(raw) if ok else None, ts, fn, accepted)
+    return out
+
+
+def test_attachment_status_matches_model(spark, data_dir):
+    from ferrywell.plans import mail as mail_plan
+    folder = os.path.join(data_dir, "odd")
+    want = {k: (v[0], v[1], v[2]) for k, v in model_attachments(folder).items()}
+    got = {(r.message_id, r.position): (r.attachment_id, r.status, r.decoded_bytes)
+           for r in mail_plan.attachment_status(spark, folder).collect()}
+    assert got == want
+
+
+def test_unique_filenames_match_model(spark, data_dir):
+    from ferrywell.plans import mail as mail_plan
+    from tests.test_operators import greedy_names
+    folder = os.path.join(data_dir, "odd")
+    rows = [(v[3], mid, pos, models.sanitize(v[4], "mail"))
+            for (mid, pos), v in model_attachments(folder).items() if v[1] == "downloaded" and v[5]]
+    want = {}
+    for day in {r[0].date() for r in rows}:
+        ordered = sorted(r for r in rows if r[0].date() == day)
+        for r, name in zip(ordered, greedy_names([r[3] for r in ordered])):
+            want[(r[1], r[2])] = (day, name)
+    got = {(r.message_id, r.position): (r.folder, r.file_name)
+           for r in mail_plan.unique_filenames(spark, folder).collect()}
+    assert got == want
