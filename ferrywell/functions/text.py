@@ -40,3 +40,24 @@ def base64url_decode(col: Column) -> Column:
 def utf8_text(col: Column) -> Column:
     """Bytes as text when they are valid UTF-8, else null."""
     return F.try_validate_utf8(col.cast("string"))
+
+
+# White space that JSON itself allows around a document.
+JSON_WS = " \t\n\r"
+
+
+def json_shape(value: Column, parsed: Column) -> Column:
+    """'malformed' for text that is not one JSON document, 'not_object' for
+    JSON that is not an object (null included), else null. ``parsed`` is
+    ``try_parse_json(value)``.
+
+    Spark's parser stops after the first complete value, so a container must
+    also end where the text ends. Only the first and last characters after
+    trimming JSON white space are compared, with native trims: no regular
+    expression runs over the (possibly very long) text.
+    """
+    first = F.left(F.ltrim(value, F.lit(JSON_WS)), F.lit(1))
+    last = F.right(F.rtrim(value, F.lit(JSON_WS)), F.lit(1))
+    unbalanced = ((first == "{") & (last != "}")) | ((first == "[") & (last != "]"))
+    return (F.when(parsed.isNull() | unbalanced, F.lit("malformed"))
+            .when(first != "{", F.lit("not_object")))

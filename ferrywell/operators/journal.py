@@ -16,14 +16,11 @@ from pyspark.sql import functions as F
 
 from ferrywell.functions.mime import get_string, present
 from ferrywell.functions.names import file_name, suffix, title
-from ferrywell.functions.text import is_blank, py_strip
+from ferrywell.functions.text import is_blank, json_shape, py_strip
 from ferrywell.operators.mailstore import row_key
 from ferrywell.operators.numbering import number_rows
 from ferrywell.session import with_one_row
 
-# Leading and trailing white space that JSON itself allows.
-_JSON_WS = r"^[ \t\n\r]+|[ \t\n\r]+$"
-
 PARSED_FIELDS = [
     "text", "model", "detect_model", "source_file", "forced_language", "language_routing_enabled",
     "routed_language", "probe_seconds", "ffmpeg_used", "logprobs_present", "usage_type",
@@ -42,17 +39,6 @@ def scan_transcripts(transcripts: DataFrame) -> DataFrame:
         F.col("w.value").alias("response"), F.char_length("w.value").cast("int").alias("chars"))
 
 
-def json_reason(value: Column, v: Column) -> Column:
-    """'malformed' for text that is not one JSON document, 'not_object' for
-    JSON that is not an object (null included); else null."""
-    trimmed = F.regexp_replace(value, _JSON_WS, "")
-    # A container must also end where the text ends to be a single document.
-    unbalanced = (trimmed.startswith("{") & ~trimmed.endswith("}")) | (
-        trimmed.startswith("[") & ~trimmed.endswith("]"))
-    return (F.when(v.isNull() | unbalanced, F.lit("malformed"))
-            .when(~trimmed.startswith("{"), F.lit("not_object")))
-
-
 def _flag(v: Column, path: str) -> Column:
     # False when the key is absent, null when it holds JSON null.
     return F.when(~present(v, path), F.lit(False)).otherwise(F.try_variant_get(v, path, "boolean"))
@@ -70,7 +56,7 @@ def parse_transcripts(scanned: DataFrame) -> DataFrame:
     text_ok = (F.schema_of_variant(text) == "STRING") & ~is_blank(F.try_variant_get(text, "$", "string"))
     parsed = scanned.withColumn("v", v).withColumn(
         "reason",
-        F.coalesce(json_reason(F.col("response"), F.col("v")),
+        F.coalesce(json_shape(F.col("response"), F.col("v")),
                    F.when(~F.coalesce(text_ok, F.lit(False)), F.lit("no_text"))))
     m, u = "$._meta", "$.usage"
     fields = {

@@ -6,10 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferrywell.functions.mime import present
-from ferrywell.functions.text import is_blank
-
-# Leading and trailing white space that JSON itself allows.
-_JSON_WS = r"^[ \t\n\r]+|[ \t\n\r]+$"
+from ferrywell.functions.text import is_blank, json_shape
 
 LINE_COLUMNS = ["path", "line_no", "exported_at", "value"]
 
@@ -34,19 +31,12 @@ def read_mail_export(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 
 
 def _line_reason(value: Column, v: Column) -> Column:
-    trimmed = F.regexp_replace(value, _JSON_WS, "")
-    # Spark's parser stops after the first complete value; a container must
-    # also end where the line ends to count as JSON.
-    unbalanced = (trimmed.startswith("{") & ~trimmed.endswith("}")) | (
-        trimmed.startswith("[") & ~trimmed.endswith("]")
-    )
     id_type = F.schema_of_variant(F.try_variant_get(v, "$.id", "variant"))
     id_ok = present(v, "$.id") & (id_type == "STRING") & (F.try_variant_get(v, "$.id", "string") != "")
     return (
         F.when(value.isNull() | is_blank(value), F.lit("blank"))
-        .when(v.isNull() | unbalanced, F.lit("malformed"))
-        .when(~trimmed.startswith("{"), F.lit("not_object"))
-        .when(~F.coalesce(id_ok, F.lit(False)), F.lit("no_id"))
+        .otherwise(F.coalesce(json_shape(value, v),
+                              F.when(~F.coalesce(id_ok, F.lit(False)), F.lit("no_id"))))
     )
 
 
