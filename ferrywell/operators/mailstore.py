@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ferrywell.functions.times import header_date_to_timestamp
 from ferrywell.operators.mail import SYSTEM_LABELS, check_constraints
+from ferrywell.session import broadcast_if_small
 
 THREAD_COLUMNS = ["thread_id", "subject", "message_count", "last_message_date", "created_at",
                   "updated_at", "metadata", "first_key"]
@@ -139,8 +140,8 @@ def upsert_labels(mail_labels: DataFrame, links: DataFrame, label_names: DataFra
     used = links.groupBy("label_id").agg(F.min(applied_at_col).alias("created_at"))
     unseen = used.join(mail_labels.select("label_id"), "label_id", "left_anti")
     if label_names is not None:
-        unseen = unseen.join(label_names.select("label_id", F.col("name").alias("l_name"),
-                                                F.col("label_type").alias("l_type")), "label_id", "left")
+        listed = label_names.select("label_id", F.col("name").alias("l_name"), F.col("label_type").alias("l_type"))
+        unseen = unseen.join(broadcast_if_small(listed), "label_id", "left")
     else:
         unseen = unseen.withColumn("l_name", F.lit(None).cast("string")).withColumn(
             "l_type", F.lit(None).cast("string"))

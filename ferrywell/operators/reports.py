@@ -17,6 +17,7 @@ from ferrywell.functions.mime import bare_address
 from ferrywell.functions.times import utc_date, utc_midnight
 from ferrywell.operators.mailstore import MailTables
 from ferrywell.operators.numbering import number_rows
+from ferrywell.session import broadcast_if_small
 
 SUMMARY_COLUMNS = [
     "message_id", "thread_id", "thread_subject", "sender", "recipient", "subject", "date", "snippet",
@@ -29,7 +30,7 @@ def message_summary(t: MailTables) -> DataFrame:
     distinct names of its labels ([] if none) and its attachment count."""
     names = (
         t.message_labels.select("message_key", "label_id")
-        .join(t.mail_labels.select("label_id", "name"), "label_id", "left")
+        .join(broadcast_if_small(t.mail_labels.select("label_id", "name")), "label_id", "left")
         .groupBy("message_key")
         .agg(F.sort_array(F.collect_set("name")).alias("labels"))
     )
@@ -171,7 +172,8 @@ def usage_rollup(runs: DataFrame, prices: DataFrame) -> DataFrame:
     ``rollup``; the total comes from a global aggregate, which has its one
     row even when there are no runs.
     """
-    priced = runs.join(prices.select("model", "input_per_million", "output_per_million"), "model", "left")
+    priced = runs.join(broadcast_if_small(prices.select("model", "input_per_million", "output_per_million")),
+                       "model", "left")
     cost = (F.col("input_tokens") / 1e6 * F.col("input_per_million")
             + F.col("output_tokens") / 1e6 * F.col("output_per_million"))
     priced = priced.withColumn("cost", cost)

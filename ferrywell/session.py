@@ -62,3 +62,17 @@ def with_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     safe at any scale, and no row of ``df`` moves."""
     return (df.withColumn("_one", F.lit(1))
             .join(F.broadcast(one_row.withColumn("_one", F.lit(1))), "_one").drop("_one"))
+
+
+# Largest configuration table (labels, folders, prices) that joins broadcast.
+BROADCAST_MAX_ROWS = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when a bounded count proves it has at most
+    ``max_rows`` rows; otherwise ``df`` unchanged, so the join shuffles
+    (and adaptive execution can still split skewed keys). Used for the small
+    side of joins whose other side can hold hot keys, such as message links
+    to the INBOX label."""
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df

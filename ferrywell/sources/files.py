@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ferrywell.functions.names import file_name, path_depth, suffix
 from ferrywell.operators.numbering import number_rows
+from ferrywell.session import broadcast_if_small
 
 AUDIO_SCAN_SUFFIXES = [".mp3", ".m4a", ".wav"]
 TEXT_SCAN_SUFFIXES = [".txt", ".docx", ".pdf"]
@@ -27,12 +28,13 @@ def scan_listing(listing: DataFrame, folders: DataFrame) -> DataFrame:
     (folder order, creation time with nulls last, id).
 
     A file in two configured folders appears once per folder. The folder
-    table is a short configuration list; Spark broadcasts it when its size
-    allows.
+    table is a configuration list, broadcast after a bounded count proves it
+    small; most files sit in one folder, so a shuffle join would put them in
+    one task.
     """
     rows = listing.dropDuplicates().where(F.col("trashed") == F.lit(False))
     per_folder = rows.select("*", F.explode(F.array_distinct("parents")).alias("folder_id"))
-    cfg = folders.select("folder_id", "folder_pos")
+    cfg = broadcast_if_small(folders.select("folder_id", "folder_pos"))
     placed = per_folder.join(cfg, "folder_id").select(
         "folder_id", "folder_pos", "id", "name", "mimeType",
         F.when(F.col("size").rlike(r"^[0-9]+$"), F.col("size").try_cast("long")).alias("size"),
