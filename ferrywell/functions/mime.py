@@ -92,13 +92,18 @@ def header_entries(payload: Column) -> Column:
             F.when(~present(h, "$.value"), F.lit("")).otherwise(get_string(h, "$.value")).alias("value"),
         ),
     )
-    # Keep an entry only when no later entry has its name: its position
-    # from the end equals the first position of its name in the reversed names.
-    names_rev = F.reverse(F.transform(entries, lambda e: e["name"]))
-    return F.filter(
-        entries,
-        lambda e, i: F.array_position(names_rev, e["name"]) == F.size(entries) - i,
+    # Walk the entries from the end, keeping each name's first (that is,
+    # last) entry; the fold refers only to its own variables, so Spark
+    # evaluates the entry list once per row.
+    kept = F.aggregate(
+        F.reverse(entries),
+        F.struct(F.array().cast("array<string>").alias("seen"),
+                 F.array().cast("array<struct<name:string,value:string>>").alias("kept")),
+        lambda acc, e: F.when(F.array_contains(acc["seen"], e["name"]), acc).otherwise(
+            F.struct(F.array_append(acc["seen"], e["name"]).alias("seen"),
+                     F.array_append(acc["kept"], e).alias("kept"))),
     )
+    return F.reverse(kept["kept"])
 
 
 def header_present(headers: Column, name: str) -> Column:

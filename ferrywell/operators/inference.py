@@ -45,11 +45,12 @@ def load_lexicon(lexicon: DataFrame) -> list[tuple[str, int, list[str]]]:
     return sorted(((lang, pri, sorted(kws)) for lang, (pri, kws) in langs.items()), key=lambda x: (x[0] is None, x[1], x[0]))
 
 
-def language_scores(text: Column, lexicon: list[tuple[str, int, list[str]]]) -> Column:
+def language_scores(lowered: Column, lexicon: list[tuple[str, int, list[str]]]) -> Column:
     """``struct<score int, lang string>`` of the winning language: most
-    distinct keywords found as substrings of the lower-cased text; ties go
-    to the smaller priority. The score is 0 and lang null when nothing hits."""
-    lowered = F.lower(text)
+    distinct keywords found as substrings of the already lower-cased text;
+    ties go to the smaller priority. The score is 0 and lang null when
+    nothing hits. Pass a column, not an expression: the text is read once
+    per keyword."""
     if not lexicon:
         return F.struct(F.lit(0).alias("score"), F.lit(None).cast("string").alias("lang"))
     per_lang = [
@@ -69,9 +70,10 @@ def language_scores(text: Column, lexicon: list[tuple[str, int, list[str]]]) ->
 def detect_language(texts: DataFrame, lexicon: list[tuple[str, int, list[str]]],
                     text_col: str = "text") -> DataFrame:
     """Add ``language`` and ``score`` to every row."""
-    s = language_scores(F.col(text_col), lexicon)
-    return texts.withColumn("_lang", s).withColumn("language", F.col("_lang.lang")).withColumn(
-        "score", F.col("_lang.score")).drop("_lang")
+    lowered = texts.withColumn("_lower", F.lower(F.col(text_col)))
+    s = language_scores(F.col("_lower"), lexicon)
+    return lowered.withColumn("_lang", s).withColumn("language", F.col("_lang.lang")).withColumn(
+        "score", F.col("_lang.score")).drop("_lang", "_lower")
 
 
 @dataclass(frozen=True)
@@ -146,10 +148,11 @@ def route_language(audio: DataFrame, factory: TranscriberFactory, lexicon: list[
     settings = json.dumps({"model": options.detect_model, "language": None,
                            "temperature": options.temperature, "seconds": seconds})
     calls = _call_model(base.withColumn("_settings", F.lit(settings)), factory, "_settings")
-    text = F.get_json_object("response", "$.text")
-    scored = language_scores(text, lexicon)
-    return calls.select("path", scored["lang"].alias("routed_language"), text.alias("probe_text"),
-                        F.col("error").alias("probe_error"))
+    probed = calls.withColumn("probe_text", F.get_json_object("response", "$.text")).withColumn(
+        "_lower", F.lower("probe_text"))
+    scored = language_scores(F.col("_lower"), lexicon)
+    return probed.select("path", scored["lang"].alias("routed_language"), "probe_text",
+                         F.col("error").alias("probe_error"))
 
 
 def transcribe_files(audio: DataFrame, factory: TranscriberFactory, lexicon: list[tuple[str, int, list[str]]],

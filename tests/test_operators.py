@@ -197,3 +197,14 @@ def test_ingest_twice_equals_once_and_batches_merge(spark):
     assert sorted(split.tables.threads.select(*cols).collect()) == sorted(once.tables.threads.select(*cols).collect())
     t1 = [r for r in once.tables.threads.collect() if r.thread_id == "t1"][0]
     assert (t1.subject, t1.message_count) == ("first", 2)
+
+
+def test_header_map_last_duplicate_wins(spark):
+    # made-up headers: repeated names in other case, a missing name, a missing and a null value
+    msg = {"id": "h1", "threadId": "t", "payload": {"mimeType": "text/plain", "headers": [
+        {"name": "To", "value": "a"}, {"name": "Subject", "value": "s1"}, {"value": "no name"},
+        {"name": "TO", "value": "b"}, {"name": "X-Empty"}, {"name": "X-Null", "value": None},
+        {"name": "subject", "value": "s2"}]}}
+    df = lines_df(spark, [("p", 1, "2025-01-01 00:00:00", json.dumps(msg))])
+    got = [(r.name, r.value) for r in M.header_map(M.flat_messages(df)).collect()]
+    assert got == [("", "no name"), ("to", "b"), ("x-empty", ""), ("x-null", None), ("subject", "s2")]
