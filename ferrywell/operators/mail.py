@@ -72,7 +72,7 @@ def flat_messages(lines: DataFrame, max_depth: int = mime.DEFAULT_MAX_DEPTH) ->
         mime.attachment_parts(F.col("payload"), F.col("has_payload"), F.col("nodes")).alias("attachments"),
     )
     fields = parts.select(
-        F.struct(F.col("exported_at"), F.col("path"), F.col("line_no")).alias("order_key"),
+        "exported_at",
         F.col("exported_at").alias("processing_timestamp"),
         "path", "line_no",
         F.try_variant_get(F.col("v"), "$.id", "string").alias("message_id"),
@@ -91,13 +91,14 @@ def flat_messages(lines: DataFrame, max_depth: int = mime.DEFAULT_MAX_DEPTH) ->
         _key_or("$.labelIds", F.array().cast("array<string>"), "array<string>").alias("label_ids"),
         "headers", "tree_complete",
     )
-    row_cols = [c for c in fields.columns if c not in ("order_key", "message_id")]
-    first = fields.groupBy("message_id").agg(
-        F.min_by(F.struct(*row_cols), F.col("order_key")).alias("m")
-    )
-    return first.select("message_id", "m.*").withColumn(
-        "internal_date", epoch_to_timestamp(F.col("internal_raw"))
-    )
+    # First line per message id. A row_number window (rather than one
+    # aggregate over a struct of every field) lets Catalyst prune the fields
+    # a query does not use, and the rank filter becomes a per-group limit
+    # applied before the shuffle.
+    first_line = Window.partitionBy("message_id").orderBy("exported_at", "path", "line_no")
+    first = (fields.withColumn("_rank", F.row_number().over(first_line))
+             .where(F.col("_rank") == 1).drop("_rank", "exported_at"))
+    return first.withColumn("internal_date", epoch_to_timestamp(F.col("internal_raw")))
 
 
 def flatten_messages(flat: DataFrame) -> DataFrame:
