@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ferrywell.functions.names import file_name, path_depth, suffix
 from ferrywell.operators.numbering import number_rows
 from ferrywell.session import broadcast_if_small
+from ferrywell.sources.tables import read_lines
 
 AUDIO_SCAN_SUFFIXES = [".mp3", ".m4a", ".wav"]
 TEXT_SCAN_SUFFIXES = [".txt", ".docx", ".pdf"]
@@ -23,6 +24,21 @@ def read_landed_files(spark: SparkSession, root: str) -> DataFrame:
             .withColumn("ctime", F.lit(None).cast("timestamp")))
 
 
+LISTING_SCHEMA = ("id string, name string, mimeType string, size string, createdTime timestamp, "
+                  "modifiedTime timestamp, parents array<string>, trashed boolean")
+
+
+def read_drive_listing(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """A drive listing export (JSON lines of file resources) with a fixed
+    schema; fields a resource lacks are null."""
+    return spark.read.schema(LISTING_SCHEMA).json(paths)
+
+
+def read_manifests(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Manifest files as ``(path, line_no, value)``, one row per line."""
+    return read_lines(spark, paths).select("path", "line_no", "value")
+
+
 def scan_listing(listing: DataFrame, folders: DataFrame) -> DataFrame:
     """Untrashed direct children of the configured folders, numbered by
     (folder order, creation time with nulls last, id).

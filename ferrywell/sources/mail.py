@@ -7,27 +7,15 @@ from pyspark.sql import functions as F
 
 from ferrywell.functions.mime import present
 from ferrywell.functions.text import is_blank, json_shape
+from ferrywell.sources.tables import read_lines
 
 LINE_COLUMNS = ["path", "line_no", "exported_at", "value"]
 
 
 def read_mail_export(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Raw JSONL export files as ``(path, line_no, exported_at, value)``.
-
-    ``line_no`` is 1-based within each file and ``exported_at`` is the file's
-    modification time. Each file is read whole by one task so that line
-    numbers are exact; export files are expected to be of bounded size.
-    """
-    raw = (
-        spark.read.option("wholetext", True).text(paths)
-        .select(F.col("_metadata.file_path").alias("path"),
-                F.col("_metadata.file_modification_time").alias("exported_at"),
-                F.posexplode(F.split(F.col("value"), "\n")).alias("pos", "value"))
-    )
-    return raw.select(
-        "path", (F.col("pos") + 1).cast("long").alias("line_no"), "exported_at",
-        F.regexp_replace("value", "\r$", "").alias("value"),
-    )
+    """Raw JSONL export files as ``(path, line_no, exported_at, value)``;
+    ``exported_at`` is the file's modification time."""
+    return read_lines(spark, paths).withColumnRenamed("modified", "exported_at")
 
 
 def _line_reason(value: Column, v: Column) -> Column:
