@@ -95,10 +95,17 @@ class JournalBatch:
     errors: DataFrame    # (path, error) per file that gave no entry
 
 
-def files_to_journal_batch(spark: SparkSession, landed: DataFrame, known: DataFrame, transcripts: DataFrame,
+def accepted_responses(transcripts: DataFrame) -> DataFrame:
+    """Saved responses (path, modificationTime, value) that parse, with their
+    flat fields; the input to :func:`files_to_journal_batch`."""
+    return J.parse_transcripts(J.scan_transcripts(transcripts)).where(F.col("reason").isNull())
+
+
+def files_to_journal_batch(spark: SparkSession, landed: DataFrame, known: DataFrame, responses: DataFrame,
                            store_root: str, batch_id: int, as_of: str = AS_OF) -> JournalBatch:
     """Ingest one batch of landed files into the journal tables under
-    ``store_root``: documents are extracted, audio takes its saved responses.
+    ``store_root``: documents are extracted, audio takes its saved responses
+    (``responses`` from :func:`accepted_responses`).
 
     Paths already in ``known`` or in the store's source_files are skipped.
     Entries, runs and usage are written first and source_files last, each
@@ -115,12 +122,11 @@ def files_to_journal_batch(spark: SparkSession, landed: DataFrame, known: DataFr
     doc_journal = J.document_journal(doc_rows)
 
     audio = candidates.where(F.col("kind") == "audio").select("path")
-    parsed = J.parse_transcripts(J.scan_transcripts(transcripts)).where(F.col("reason").isNull())
     # Byte-identical responses for one file count once.
-    responses = (parsed.join(audio.select(F.col("path").alias("source_file")), "source_file")
-                 .dropDuplicates(["source_file", "response"])
-                 .withColumn("path", F.col("source_file")))
-    tr = J.transcript_journal(responses, key=F.concat_ws("\u0000", "source_file", F.sha2("response", 256)))
+    matched = (responses.join(audio.select(F.col("path").alias("source_file")), "source_file")
+               .dropDuplicates(["source_file", "response"])
+               .withColumn("path", F.col("source_file")))
+    tr = J.transcript_journal(matched, key=F.concat_ws("\u0000", "source_file", F.sha2("response", 256)))
     entries = tr.entries.unionByName(doc_journal.entries)
     store.write("entries", entries, batch_id)
     store.write("runs", tr.runs.unionByName(doc_journal.runs), batch_id)
@@ -136,7 +142,7 @@ def files_to_journal_batch(spark: SparkSession, landed: DataFrame, known: DataFr
     kind = F.when(F.col("model").startswith("text_extractor_"), F.lit("document")).otherwise(F.lit("transcript"))
     out = added.select("path", kind.alias("kind"), "title", "text", "model")
 
-    no_response = audio.join(responses.select(F.col("source_file").alias("path")), "path", "left_anti").select(
+    no_response = audio.join(matched.select(F.col("source_file").alias("path")), "path", "left_anti").select(
         "path", F.lit("no_response").alias("error"))
     bad_docs = extracted.where(F.col("error").isNotNull()).select("path", "error")
     store.write("errors", no_response.unionByName(bad_docs), batch_id)
@@ -158,7 +164,7 @@ def stored_entries(spark: SparkSession, store_root: str) -> DataFrame:
 def files_to_journal(spark: SparkSession, root: str) -> DataFrame:
     store = scratch_folder(spark, "journal")
     return files_to_journal_batch(spark, _t(spark, root, "landed_files"), _t(spark, root, "known_sources"),
-                                  _t(spark, root, "transcripts"), store, batch_id=0).entries
+                                  accepted_responses(_t(spark, root, "transcripts")), store, batch_id=0).entries
 
 
 def scan_manifest(spark: SparkSession, root: str) -> DataFrame:
