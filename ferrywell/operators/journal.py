@@ -101,6 +101,12 @@ def upsert_source_files(known: DataFrame, batch_paths: DataFrame, as_of: Column)
     return stored.select("path", "source_id", F.lit(False).alias("is_new"), "created_at").unionByName(fresh)
 
 
+def source_title(source_file: Column) -> Column:
+    """Entry title of a response: the stem of its source file, cut to 255
+    characters; null without a source file."""
+    return F.when(source_file.isNotNull() & (source_file != ""), title(source_file))
+
+
 @dataclass
 class JournalRows:
     """Rows one batch adds to the journal tables. ``source_paths`` are the
@@ -121,8 +127,7 @@ def transcript_journal(accepted: DataFrame, attempt: str = "1", title_col: str |
     ``key`` (default: the response's path) and ``attempt``.
     """
     entry_id = row_key(F.lit("transcript"), F.col("path") if key is None else key, F.lit(attempt))
-    default_title = F.when(F.col("source_file").isNotNull() & (F.col("source_file") != ""),
-                           title(F.col("source_file")))
+    default_title = source_title(F.col("source_file"))
     ttl = default_title if title_col is None else F.coalesce(
         F.when(F.col(title_col) != "", F.col(title_col)), default_title)
     base = accepted.withColumn("entry_id", entry_id)

@@ -16,7 +16,7 @@ from ferrywell.operators import inference as I
 from ferrywell.operators import journal as J
 from ferrywell.operators import reports as R
 from ferrywell.operators.store import BatchStore
-from ferrywell.session import scratch_folder
+from ferrywell.session import reliable_checkpoint, scratch_folder
 from ferrywell.sources import files as FS
 from ferrywell.sources.tables import read_table
 
@@ -60,20 +60,11 @@ def upsert_source_files(spark: SparkSession, root: str, as_of: str = AS_OF) -> D
 
 
 def ingest_transcripts(spark: SparkSession, root: str) -> DataFrame:
-    """Journal rows of every accepted response, shown from the run and usage side."""
-    accepted = _accepted(spark, root)
-    rows = J.transcript_journal(accepted)
-    return (rows.entries.select("entry_id", "path", "title", "text")
-            .join(rows.runs.select("entry_id", "run_id", "model", "routed_language", "logprobs_present",
-                                   "source_file"), "entry_id")
-            .join(rows.usage.select("run_id", "input_tokens", "output_tokens", "total_tokens"), "run_id")
-            .select("path", "title", "text", "model", "routed_language", "logprobs_present", "source_file",
-                    "input_tokens", "output_tokens", "total_tokens"))
-
-
-def _documents(spark: SparkSession, root: str, with_pdf: bool) -> DataFrame:
-    files = _unprocessed(spark, root).where(F.col("kind") == "text")
-    return X.extract_text(files) if with_pdf else X.extract_documents(files)
+    """The entry, run and usage fields of every accepted response, one row
+    each (the three journal rows share one key, so this is one projection)."""
+    return _accepted(spark, root).select(
+        "path", J.source_title(F.col("source_file")).alias("title"), "text", "model", "routed_language",
+        "logprobs_present", "source_file", "input_tokens", "output_tokens", "total_tokens")
 
 
 def extract_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -85,8 +76,9 @@ def extract_pdf_text(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_documents(spark: SparkSession, root: str) -> DataFrame:
-    return J.document_rows(_documents(spark, root, with_pdf=False)).select(
-        "path", "title", "text", "model", "response_json")
+    """Entry, source and run fields of the unprocessed TXT and DOCX files."""
+    files = _unprocessed(spark, root).where(F.col("kind") == "text")
+    return J.document_rows(X.extract_documents(files)).select("path", "title", "text", "model", "response_json")
 
 
 @dataclass
@@ -117,15 +109,18 @@ def files_to_journal_batch(spark: SparkSession, landed: DataFrame, known: DataFr
     seen = known.select("path").unionByName(stored.select("path"))
     candidates = FO.unprocessed_files(FS.scan_files(landed), seen)
 
-    extracted = X.extract_text(candidates.where(F.col("kind") == "text"))
+    # Extraction is the costly step (Word and PDF decoding in Python), and
+    # entries, runs and errors all read it: materialize it once.
+    extracted = reliable_checkpoint(X.extract_text(candidates.where(F.col("kind") == "text")))
     doc_rows = J.document_rows(extracted)
     doc_journal = J.document_journal(doc_rows)
 
     audio = candidates.where(F.col("kind") == "audio").select("path")
     # Byte-identical responses for one file count once.
-    matched = (responses.join(audio.select(F.col("path").alias("source_file")), "source_file")
-               .dropDuplicates(["source_file", "response"])
-               .withColumn("path", F.col("source_file")))
+    matched = reliable_checkpoint(
+        responses.join(audio.select(F.col("path").alias("source_file")), "source_file")
+        .dropDuplicates(["source_file", "response"])
+        .withColumn("path", F.col("source_file")))
     tr = J.transcript_journal(matched, key=F.concat_ws("\u0000", "source_file", F.sha2("response", 256)))
     entries = tr.entries.unionByName(doc_journal.entries)
     store.write("entries", entries, batch_id)
