@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ferrywell.llm.components import connected_components
 from ferrywell.llm.words import LOWER, SPACE, find_words, pieces
-from ferrywell.session import reliable_checkpoint
+from ferrywell.session import broadcast_if_small, reliable_checkpoint
 from ferrywell.sources.tables import read_table
 
 BITS = 64
@@ -222,6 +222,16 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4, dense:
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
+def keep_representatives(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
+    """One row of each group of near duplicates, with all columns of ``docs``: the one
+    with the smallest doc_id. Repeated rows of that id and rows without an id are not
+    told apart and all stay."""
+    groups = near_duplicates(docs, shingle, distance)
+    # Few documents have an earlier near duplicate, so their ids are the small side.
+    later = reliable_checkpoint(groups.where("doc_id > component_id").select(F.col("doc_id").alias("_later")).distinct())
+    return docs.join(broadcast_if_small(later, 2_000_000), docs["doc_id"] == F.col("_later"), "left_anti")
+
+
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate groups of all documents: 4-word shingles, up to 4 bits apart."""
     return near_duplicates(read_table(spark, root, "documents"))

@@ -14,6 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 LOWER = np.arange(256, dtype=np.uint8)
@@ -107,3 +108,13 @@ def gram_hashes(hashes: np.ndarray, k: int) -> np.ndarray:
     for i in range(k):
         out = out * np.uint64(_BASE) + hashes[i:i + n]
     return mix(out)
+
+
+def with_word_counts(df: DataFrame, name: str) -> DataFrame:
+    """``df`` with the number of words of its ``text`` as ``name`` (null: 0)."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches):
+            counts = pa.array(find_words(batch["text"]).counts(), pa.int64())
+            yield pa.RecordBatch.from_arrays([*batch.columns, counts], [*batch.schema.names, name])
+
+    return df.mapInArrow(run, type(df.schema)([*df.schema.fields]).add(name, "long"))
