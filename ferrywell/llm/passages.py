@@ -123,6 +123,27 @@ def _beginnings(texts: DataFrame, heads: np.ndarray) -> DataFrame:
     return texts.select("key", "doc", "text").mapInArrow(run, "key string, doc long, hash long, at long")
 
 
+def _merge_spans(found: DataFrame) -> DataFrame:
+    """``(key, spans)``: per text the word ranges that its paths cover, without overlaps.
+    Near copies have many short paths side by side, which become a few ranges."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            merged = []
+            for paths in batch["paths"].to_pylist():
+                ranges: list[dict[str, int]] = []
+                for at, size in sorted((p["at"], p["size"]) for p in paths):
+                    end = at + size + WINDOW - 1
+                    if ranges and at <= ranges[-1]["end"]:
+                        ranges[-1]["end"] = max(end, ranges[-1]["end"])
+                    else:
+                        ranges.append({"at": at, "end": end})
+                merged.append(ranges)
+            yield pa.RecordBatch.from_arrays([batch["key"], pa.array(merged, pa.list_(pa.struct([("at", pa.int64()), ("end", pa.int64())])))], ["key", "spans"])
+
+    grouped = found.groupBy("key").agg(F.collect_set(F.struct("at", "size")).alias("paths"))
+    return grouped.mapInArrow(run, "key string, spans array<struct<at: long, end: long>>")
+
+
 def _cut(covered: DataFrame) -> DataFrame:
     """Cut the words of ``spans`` out of each text, and all windows of a ``copy``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,10 +155,8 @@ def _cut(covered: DataFrame) -> DataFrame:
                 if copy and len(words) >= WINDOW:
                     kept = []
                 elif spans:
-                    change = np.zeros(len(words) + 1, np.int64)
-                    np.add.at(change, [s["at"] for s in spans], 1)
-                    np.add.at(change, [s["at"] + s["size"] + WINDOW - 1 for s in spans], -1)
-                    kept = [words[i] for i in np.flatnonzero(np.cumsum(change[:-1]) == 0)]
+                    borders = [0, *(x for s in spans for x in (s["at"], s["end"])), len(words)]
+                    kept = [w for a, b in zip(borders[::2], borders[1::2]) for w in words[a:b]]
                 rows.append((len(words), len(words) - len(kept), b" ".join(kept)))
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.int64()), pa.array([r[2] for r in rows], pa.binary())],
@@ -162,7 +181,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     samples = _sampled(texts).groupBy("hash").agg(F.min("doc").alias("a"), F.max("doc").alias("b")).where("a < b")
     paths = reliable_checkpoint(compact(_edges(texts, hash_filter(samples))))
     found = _beginnings(texts, hash_filter(paths)).join(paths.withColumnRenamed("doc", "first"), "hash").where("first < doc")
-    spans = reliable_checkpoint(found.groupBy("key").agg(F.collect_set(F.struct("at", "size")).alias("spans")))
+    spans = reliable_checkpoint(_merge_spans(found))
     return _cut(marked.join(broadcast_if_small(spans), "key", "left"))
 
 
