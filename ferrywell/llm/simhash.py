@@ -124,7 +124,8 @@ def allocate(n: int, both: np.ndarray, groups: list[list[int]], distance: int) -
     latter from each bit's share of ones. Dynamic programming over partitions
     spends ``distance + 1`` units, of which threshold ``t`` takes ``t + 1``.
     """
-    ones = np.diag(both) / max(n, 1)
+    n = max(n, 1)  # without any, all plans would cost the same
+    ones = np.diag(both) / n
     best: dict[int, tuple[float, list[int]]] = {0: (0.0, [])}
     for group in groups:
         differ = np.array([1.0])  # chance of 0, 1, ... differing bits

@@ -15,7 +15,6 @@ def test_stages_follow_each_other(spark, data_dir):
 
 def test_empty_documents(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
-    docs = read_table(spark, root, "documents").limit(0)
+    docs = spark.createDataFrame([], read_table(spark, root, "documents").schema)
     for _, stage in corpus_pipeline.STAGES:
-        docs = stage(spark, docs, root)
-    assert docs.isEmpty()
+        assert stage(spark, docs, root).count() == 0
