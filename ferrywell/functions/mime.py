@@ -3,9 +3,7 @@ and attachments.
 
 Spark types cannot recurse, so the part tree stays VARIANT. It is flattened in
 depth-first pre-order without a shuffle: each pass replaces every node that
-still has children by itself followed by its children. After ``max_depth``
-passes every node of a tree at most that deep is in place; deeper trees are
-flagged rather than silently cut.
+still has children by itself followed by its children, until none has.
 """
 
 from __future__ import annotations
@@ -15,8 +13,6 @@ from pyspark.sql import functions as F
 
 from ferrywell.functions.text import base64url_decode, py_strip, utf8_text
 
-DEFAULT_MAX_DEPTH = 12
-
 NODE_FIELDS = "mime string, filename string, data string, attachment_id string, size_bytes bigint"
 
 
@@ -43,24 +39,24 @@ def _node(v: Column) -> Column:
     return F.struct(v.alias("v"), (~present(v, "$.parts")).alias("done"))
 
 
-def walk_parts(payload: Column, max_depth: int = DEFAULT_MAX_DEPTH) -> Column:
-    """Parts below ``payload`` in depth-first pre-order, as an array of
-    ``struct<v variant, done boolean>``; ``done`` is false only for nodes
-    deeper than ``max_depth`` whose children were not reached."""
-    nodes = F.transform(_children(payload), _node)
-    for _ in range(max_depth - 1):
-        nodes = F.flatten(
-            F.transform(
-                nodes,
-                lambda n: F.when(n["done"], F.array(n)).otherwise(
-                    F.concat(
-                        F.array(F.struct(n["v"].alias("v"), F.lit(True).alias("done"))),
-                        F.transform(_children(n["v"]), _node),
-                    )
-                ),
-            )
-        )
-    return nodes
+def walk_parts(payload: Column, source: Column) -> Column:
+    """Parts below ``payload`` at any depth in depth-first pre-order, as an array of
+    ``struct<v variant, done boolean>``.
+
+    A tree is at most as deep as its ``source`` text has opening brackets, which
+    bounds the passes. Passes after the last level return what they are given.
+    """
+    passes = F.length(source) - F.length(F.replace(source, F.lit("["), F.lit("")))
+
+    def expand(n: Column) -> Column:
+        itself = F.array(F.struct(n["v"].alias("v"), F.lit(True).alias("done")))
+        return F.when(n["done"], F.array(n)).otherwise(F.concat(itself, F.transform(_children(n["v"]), _node)))
+
+    return F.aggregate(
+        F.sequence(F.lit(0), F.coalesce(passes, F.lit(0))),
+        F.transform(_children(payload), _node),
+        lambda nodes, _: F.when(F.forall(nodes, lambda n: n["done"]), nodes).otherwise(F.flatten(F.transform(nodes, expand))),
+    )
 
 
 def node_fields(v: Column) -> Column:

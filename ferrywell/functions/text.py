@@ -13,12 +13,12 @@ WHITESPACE = r"[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\u1680\u2000-\u200A\u2028\u202
 
 def py_strip(col: Column) -> Column:
     """Remove white space at both ends, as ``str.strip()`` does."""
-    return F.regexp_replace(col, f"^{WHITESPACE}+|{WHITESPACE}+$", "")
+    return F.regexp_replace(col, rf"^{WHITESPACE}+|{WHITESPACE}+\z", "")
 
 
 def is_blank(col: Column) -> Column:
     """True for an empty string or one made only of white space."""
-    return col.rlike(f"^{WHITESPACE}*$")
+    return col.rlike(rf"^{WHITESPACE}*\z")
 
 
 def base64url_decode(col: Column) -> Column:
@@ -30,7 +30,7 @@ def base64url_decode(col: Column) -> Column:
     decoding itself is Spark's strict base64.
     """
     core = F.rtrim(col, F.lit("="))
-    valid = ((F.length(col) - F.length(core) <= 2) & core.rlike("^[A-Za-z0-9_-]*$")
+    valid = ((F.length(col) - F.length(core) <= 2) & core.rlike(r"^[A-Za-z0-9_-]*\z")
              & ((F.length(core) % 4) != 1))
     standard = F.translate(core, "-_", "+/")
     padded = F.concat(standard, F.repeat(F.lit("="), ((F.lit(4) - F.length(core) % 4) % 4).cast("int")))
@@ -46,18 +46,27 @@ def utf8_text(col: Column) -> Column:
 JSON_WS = " \t\n\r"
 
 
-def json_shape(value: Column, parsed: Column) -> Column:
-    """'malformed' for text that is not one JSON document, 'not_object' for
-    JSON that is not an object (null included), else null. ``parsed`` is
-    ``try_parse_json(value)``.
-
-    Spark's parser stops after the first complete value, so a container must
-    also end where the text ends. Only the first and last characters after
-    trimming JSON white space are compared, with native trims: no regular
-    expression runs over the (possibly very long) text.
+_END = "~end~"
+
+
+def closed_json(value: Column) -> Column:
+    """``value`` parsed as the first element of an array that a mark follows.
+
+    Spark's parser stops after the first complete value. Inside an array it has to
+    read on, so text after a document either breaks the array or comes before the mark.
     """
+    return F.try_parse_json(F.concat(F.lit("["), value, F.lit(f',"{_END}"]')))
+
+
+def json_document(closed: Column) -> Column:
+    """The one document in a result of :func:`closed_json`, as VARIANT; null when the
+    text was not exactly one."""
+    one = (F.try_variant_get(closed, "$[1]", "string") == _END) & F.try_variant_get(closed, "$[2]", "variant").isNull()
+    return F.when(one, F.try_variant_get(closed, "$[0]", "variant"))
+
+
+def json_shape(value: Column, parsed: Column) -> Column:
+    """'malformed' for text that is not one JSON document, 'not_object' for JSON that
+    is not an object (null included), else null. ``parsed`` is the document."""
     first = F.left(F.ltrim(value, F.lit(JSON_WS)), F.lit(1))
-    last = F.right(F.rtrim(value, F.lit(JSON_WS)), F.lit(1))
-    unbalanced = ((first == "{") & (last != "}")) | ((first == "[") & (last != "]"))
-    return (F.when(parsed.isNull() | unbalanced, F.lit("malformed"))
-            .when(first != "{", F.lit("not_object")))
+    return F.when(parsed.isNull(), F.lit("malformed")).when(first != "{", F.lit("not_object"))

@@ -30,7 +30,7 @@ def epoch_to_timestamp(raw: Column) -> Column:
     that is not an optionally signed integer, or that falls outside years
     1 to 9999, gives null.
     """
-    n = F.when(raw.rlike(r"^[+-]?[0-9]+$"), raw.try_cast("long"))
+    n = F.when(raw.rlike(r"^[+-]?[0-9]+\z"), raw.try_cast("long"))
     seconds = F.when(n > MILLIS_THRESHOLD, F.floor(n / 1000)).otherwise(n)
     in_range = (seconds >= MIN_EPOCH_SECONDS) & (seconds <= MAX_EPOCH_SECONDS)
     return F.when(in_range, F.timestamp_seconds(seconds))

@@ -11,6 +11,7 @@ from __future__ import annotations
 import io
 import re
 import zipfile
+import zlib
 from collections.abc import Callable
 from xml.etree import ElementTree
 
@@ -42,7 +43,7 @@ def docx_paragraphs(data: bytes) -> list[str] | None:
     try:
         with zipfile.ZipFile(io.BytesIO(data)) as z:
             root = ElementTree.fromstring(z.read("word/document.xml"))
-    except (zipfile.BadZipFile, KeyError, ElementTree.ParseError, ValueError, OSError):
+    except (zipfile.BadZipFile, zlib.error, KeyError, ElementTree.ParseError, ValueError, OSError, EOFError, RuntimeError):
         return None
     body = root.find(f"{WORD_NS}body")
     if body is None:
@@ -76,16 +77,18 @@ def _pdf_unescape(raw: bytes) -> str:
 
 def pdf_pages(data: bytes) -> list[str]:
     """Text of each page of a simple PDF: the string operands of its text
-    operators. A page that cannot be read is skipped; a file that is not a PDF
+    operators, also in deflated streams. A page that cannot be read is skipped; a file that is not a PDF
     gives no pages."""
     if not data.startswith(b"%PDF"):
         return []
     pages = []
     for stream in _PDF_STREAM.findall(data):
         try:
+            if stream[:1] == b"\x78":  # how a deflated stream starts
+                stream = zlib.decompressobj().decompress(stream)
             shows = _PDF_STRING.findall(stream)
             pages.append("".join(_pdf_unescape(s) for show in shows for s in _PDF_LITERAL.findall(show)))
-        except (ValueError, UnicodeDecodeError):
+        except (ValueError, UnicodeDecodeError, zlib.error):
             continue
     return pages
 

@@ -38,12 +38,12 @@ def _key_or(path: str, default, typ: str = "string"):
     return F.when(~present(v, path), default).otherwise(F.try_variant_get(v, path, typ))
 
 
-def flat_messages(lines: DataFrame, max_depth: int = mime.DEFAULT_MAX_DEPTH) -> DataFrame:
+def flat_messages(lines: DataFrame) -> DataFrame:
     """Accepted lines, first line per message id, with every derived field.
 
     Columns: those of :data:`FLAT_COLUMNS` plus ``body_html``, ``attachments``
     (``array<struct<position, attachment_id, filename, mime_type, size_bytes>>``),
-    ``internal_raw``, ``headers``, ``tree_complete`` and the winning line's
+    ``internal_raw``, ``headers`` and the winning line's
     ``path`` and ``line_no``.
 
     The extraction is staged: each array that several fields read (the
@@ -58,11 +58,10 @@ def flat_messages(lines: DataFrame, max_depth: int = mime.DEFAULT_MAX_DEPTH) ->
         .withColumn("has_payload", F.col("payload").isNotNull()
                     & ~F.coalesce(F.is_variant_null(F.col("payload")), F.lit(False)))
     )
-    walked = parsed.withColumn("walked", mime.walk_parts(F.col("payload"), max_depth))
+    walked = parsed.withColumn("walked", mime.walk_parts(F.col("payload"), F.col("value")))
     staged = walked.select(
         "v", "payload", "has_payload", "exported_at", "path", "line_no",
         F.transform("walked", lambda n: mime.node_fields(n["v"])).alias("nodes"),
-        F.coalesce(F.forall("walked", lambda n: n["done"]), F.lit(True)).alias("tree_complete"),
         F.when(F.col("has_payload"), mime.header_entries(F.col("payload"))).otherwise(
             F.array().cast("array<struct<name:string,value:string>>")).alias("headers"),
     )
@@ -89,7 +88,7 @@ def flat_messages(lines: DataFrame, max_depth: int = mime.DEFAULT_MAX_DEPTH) ->
         get_string(F.col("v"), "$.internalDate").alias("internal_raw"),
         F.try_variant_get(F.col("v"), "$.sizeEstimate", "int").alias("size_estimate"),
         _key_or("$.labelIds", F.array().cast("array<string>"), "array<string>").alias("label_ids"),
-        "headers", "tree_complete",
+        "headers",
     )
     # First line per message id. A row_number window (rather than one
     # aggregate over a struct of every field) lets Catalyst prune the fields
@@ -205,7 +204,6 @@ def check_constraints(flat: DataFrame) -> DataFrame:
         ("thread_id_null", F.col("thread_id").isNull()),
         ("attachment_id_repeat", F.size(F.array_distinct(att_ids)) < F.size(att_ids)),
         ("filename_length", F.exists("attachments", lambda a: F.length(a["filename"]) > 500)),
-        ("nesting_depth", ~F.col("tree_complete")),
     ]
     reasons = F.array_compact(F.array(*[F.when(F.coalesce(c, F.lit(False)), F.lit(n)) for n, c in checks]))
     return flat.withColumn("reasons", reasons).withColumn("accepted", F.size("reasons") == 0)

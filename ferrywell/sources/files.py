@@ -53,7 +53,7 @@ def scan_listing(listing: DataFrame, folders: DataFrame) -> DataFrame:
     cfg = broadcast_if_small(folders.select("folder_id", "folder_pos"))
     placed = per_folder.join(cfg, "folder_id").select(
         "folder_id", "folder_pos", "id", "name", "mimeType",
-        F.when(F.col("size").rlike(r"^[0-9]+$"), F.col("size").try_cast("long")).alias("size"),
+        F.when(F.col("size").rlike(r"^[0-9]+\z"), F.col("size").try_cast("long")).alias("size"),
         "createdTime", "modifiedTime",
     )
     order = [F.col("folder_pos").asc(), F.col("createdTime").asc_nulls_last(), F.col("id").asc(),
