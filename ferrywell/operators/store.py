@@ -19,6 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
+def _missing(error: AnalysisException) -> bool:
+    """Whether a table has no files yet; any other fault must not pass for an empty table."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 class BatchStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -30,7 +35,9 @@ class BatchStore:
     def _read(self, name: str, schema: str) -> DataFrame:
         try:
             return self.spark.read.parquet(self.path(name))
-        except AnalysisException:
+        except AnalysisException as error:
+            if not _missing(error):
+                raise
             return self.spark.createDataFrame([], f"{schema}, batch_id long")
 
     def rows(self, name: str, schema: str, before: int | None = None) -> DataFrame:
@@ -54,15 +61,16 @@ class BatchStore:
             "_newest", "batch_id")
 
     def write(self, name: str, df: DataFrame, batch_id: int) -> None:
-        """Replace the ``batch_id`` partition of table ``name`` with ``df``."""
-        (df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(self.path(name)))
+        """Replace the ``batch_id`` partition of table ``name`` with ``df``, which may
+        be empty."""
+        df.write.mode("overwrite").parquet(f"{self.path(name)}/batch_id={int(batch_id)}")
 
     def batches(self, name: str) -> list[int]:
         """Ids of the batches already written to a table (a small list)."""
         try:
             df = self.spark.read.parquet(self.path(name))
-        except AnalysisException:
+        except AnalysisException as error:
+            if not _missing(error):
+                raise
             return []
         return sorted(r["batch_id"] for r in df.select("batch_id").distinct().collect())
