@@ -23,6 +23,7 @@ from ferrywell.sources.tables import read_table
 
 _CRLF = "\r\n"
 _READ = 1 << 20
+_TASK_BYTES = 128 << 20  # compressed bytes that one task reads back
 _INDEX = "archive string, offset long, length long, record_id string, record_type string"
 
 
@@ -167,7 +168,10 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     through the index: its type, page_id, payload length and digest, and the page a
     revisit refers to. A response's length and digest come from the payload itself."""
     schema = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
-    index = read_index(spark, folder).repartition("archive", F.floor(F.col("offset") / (8 << 20)))
+    index = read_index(spark, folder)
+    # The index is tiny beside what it points to, so its own size must not decide on the number of tasks.
+    tasks = max(spark.sparkContext.defaultParallelism, (index.agg(F.sum("length")).first()[0] or 0) // _TASK_BYTES)
+    index = index.repartition(tasks, "archive", F.floor(F.col("offset") / (1 << 20)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import base64
