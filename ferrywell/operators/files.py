@@ -9,6 +9,7 @@ partitioned by three kinds would put each kind in a single task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -108,6 +109,23 @@ def source_file_ids(paths: DataFrame) -> DataFrame:
     )
 
 
+def drive_progress(listing: DataFrame, listed: DataFrame, landed: DataFrame, known: DataFrame, waiting: DataFrame) -> DataFrame:
+    """Per drive file id of ``listing`` or of a landing path: whether it is ``listed``
+    now, and how many distinct paths it has landed, processed, still waiting, and
+    processed but gone from disk."""
+    states = {"landed": landed, "processed": known, "waiting": waiting}
+    marks = reduce(DataFrame.union, [df.select("path", F.lit(s).alias("state")).distinct() for s, df in states.items()])
+    paths = marks.groupBy("path").agg(*[F.bool_or(F.col("state") == s).alias(s) for s in states])
+    matched = paths.where(F.col("path").rlike(LANDED_PATH)).withColumn("file_id", F.regexp_extract("path", LANDED_PATH, 2))
+    counts = matched.groupBy("file_id").agg(*[F.count_if(s).alias(s) for s in states],
+                                            F.count_if(F.col("processed") & ~F.col("landed")).alias("gone"))
+    on_drive = (listing.select("id", F.lit(False).alias("now")).union(listed.select("id", F.lit(True)))
+                .where(F.col("id").isNotNull()).groupBy(F.col("id").alias("file_id")).agg(F.bool_or("now").alias("listed")))
+    return on_drive.join(counts, "file_id", "full").select(
+        "file_id", F.coalesce("listed", F.lit(False)).alias("listed"),
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in (*states, "gone")])
+
+
 def repeated_landings(ids: DataFrame) -> DataFrame:
     """Files landed under more than one sequence folder."""
     return (ids.where(F.col("file_id").isNotNull()).groupBy("file_id")

@@ -156,7 +156,7 @@ def document_rows(extracted: DataFrame) -> DataFrame:
                   F.concat(F.lit("[No text content extracted from "), name, F.lit("]"))).otherwise(F.col("text"))
     sfx = F.coalesce(suffix(name), F.lit(""))
     response = F.to_json(F.struct(
-        F.col("text").alias("text"), F.col("path").alias("source_file"), sfx.alias("file_type"),
+        text.alias("text"), F.col("path").alias("source_file"), sfx.alias("file_type"),
         F.lit("text_document").alias("ingestion_type")))
     return ok.select("path", title(F.col("path")).alias("title"), text.alias("text"),
                      F.concat(F.lit("text_extractor_"), sfx).alias("model"), response.alias("response_json"))
@@ -175,7 +175,9 @@ def document_journal(docs: DataFrame, attempt: str = "1") -> JournalRows:
         nul_b.alias("forced_language"), nul_b.alias("language_routing_enabled"),
         nul_s.alias("routed_language"), F.lit(None).cast("double").alias("probe_seconds"),
         nul_b.alias("ffmpeg_used"), nul_b.alias("logprobs_present"), "response_json")
-    usage = base.select(F.lit(None).cast("string").alias("run_id")).where(F.lit(False))
+    tokens = ["input_tokens", "output_tokens", "total_tokens", "audio_tokens", "text_tokens"]
+    usage = base.select(nul_s.alias("run_id"), nul_s.alias("usage_type"),
+                        *[F.lit(None).cast("int").alias(c) for c in tokens]).where(F.lit(False))
     return JournalRows(entries, runs, usage, base.select("path"))
 
 

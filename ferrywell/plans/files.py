@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ferrywell.functions.names import sanitize_name
 from ferrywell.operators import files as FO
 from ferrywell.operators import mail as M
-from ferrywell.session import scratch_folder
+from ferrywell.session import reliable_checkpoint, scratch_folder
 from ferrywell.sources import files as FS
 from ferrywell.sources.tables import read_table
 
@@ -56,13 +56,23 @@ def _plan(spark: SparkSession, root: str) -> DataFrame:
     return FO.drive_to_landing(_listed(spark, root), _landed(spark, root))
 
 
-def drive_to_landing(spark: SparkSession, root: str) -> DataFrame:
-    return _plan(spark, root).select("kind", "seq", "file_id", "name", "landing_path", "action")
+def _transfers(spark: SparkSession, plan: DataFrame) -> DataFrame:
+    return FO.transfer_summary(spark, plan.select("kind", (F.col("action") == "skip").alias("ok")))
+
+
+def drive_to_landing(spark: SparkSession, root: str, reports_path: str | None = None) -> DataFrame:
+    """What to land, and where. The transfer summary and the files that may be deleted
+    at the source are written below ``reports_path`` (default: a fresh folder below the
+    checkpoint root) as ``transfer_summary`` and ``source_deletes``."""
+    plan = reliable_checkpoint(_plan(spark, root))
+    reports = reports_path or scratch_folder(spark, "landing-reports")
+    _transfers(spark, plan).write.parquet(f"{reports}/transfer_summary")
+    FO.plan_source_deletes(plan).write.parquet(f"{reports}/source_deletes")
+    return plan.select("kind", "seq", "file_id", "name", "landing_path", "action")
 
 
 def transfer_summary(spark: SparkSession, root: str) -> DataFrame:
-    statuses = _plan(spark, root).select("kind", (F.col("action") == "skip").alias("ok"))
-    return FO.transfer_summary(spark, statuses)
+    return _transfers(spark, _plan(spark, root))
 
 
 def plan_source_deletes(spark: SparkSession, root: str, delete_audio: bool = False,
@@ -106,6 +116,13 @@ def unprocessed_files(spark: SparkSession, root: str) -> DataFrame:
     return FO.unprocessed_files(_candidates(spark, root), _known(spark, root)).select("path", "kind")
 
 
+def drive_progress(spark: SparkSession, root: str) -> DataFrame:
+    """How far each drive file has come: listed, landed, processed, waiting or gone."""
+    landed, known = _landed(spark, root), _known(spark, root)
+    return FO.drive_progress(read_table(spark, root, "drive_listing"), _listed(spark, root), landed, known,
+                             FO.unprocessed_files(FS.scan_files(landed), known))
+
+
 def newest_file(spark: SparkSession, root: str) -> DataFrame:
     return FO.newest_file(FO.unprocessed_files(_candidates(spark, root), _known(spark, root))).select(
         "kind", "path")
@@ -195,6 +212,18 @@ SELECT path, kind FROM (""" + SCAN_FILES_SQL + r""") c
 WHERE NOT EXISTS (SELECT 1 FROM known_sources k WHERE k.path = c.path)
 """
 
+DRIVE_PROGRESS_SQL = r"""
+WITH ids AS (""" + SOURCE_FILE_IDS_SQL + r"""),
+p AS (SELECT file_id, path IN (SELECT path FROM landed_files) AS landed, path IN (SELECT path FROM known_sources) AS processed,
+             path IN (SELECT path FROM (""" + UNPROCESSED_FILES_SQL + r""")) AS waiting
+      FROM ids WHERE file_id IS NOT NULL),
+every AS (SELECT id AS file_id FROM drive_listing WHERE id IS NOT NULL UNION SELECT file_id FROM p)
+SELECT e.file_id, e.file_id IN (SELECT id FROM (""" + SCAN_LISTING_SQL + r""")) AS listed,
+       count(*) FILTER (WHERE landed) AS landed, count(*) FILTER (WHERE processed) AS processed,
+       count(*) FILTER (WHERE waiting) AS waiting, count(*) FILTER (WHERE processed AND NOT landed) AS gone
+FROM every e LEFT JOIN p ON p.file_id = e.file_id GROUP BY e.file_id
+"""
+
 NEXT_AUDIO_FILE_SQL = r"""
 WITH c AS (
   SELECT s.path, s.kind, s.modificationTime, s.length, l.ctime

@@ -4,7 +4,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +24,12 @@ from ferrywell.sources.tables import read_table
 
 AS_OF = "2025-04-01T00:00:00Z"
 ENTRY_COLUMNS = ["path", "kind", "title", "text", "model"]
+ENTRIES = "entry_id string, path string, title string, text string, mood string, tags array<string>"
+RUNS = ("entry_id string, run_id string, source_file string, model string, routed_language string, "
+        "logprobs_present boolean, response_json string")
+USAGE = "run_id string, input_tokens int, output_tokens int, total_tokens int"
+SOURCES = "path string, source_id bigint, created_at timestamp"
+ERRORS = "path string, error string"
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -59,12 +67,43 @@ def upsert_source_files(spark: SparkSession, root: str, as_of: str = AS_OF) -> D
         "path", "is_new", "created_at")
 
 
+def _write_journal(store: BatchStore, batch_id: int, rows: Sequence[J.JournalRows], known: DataFrame,
+                   errors: DataFrame, as_of: str) -> None:
+    """Write what one batch adds to the journal. source_files mark input as done, so they
+    come last: a replay completes a half-written batch. New source ids follow those of
+    ``known`` (path, source_id, created_at) and of earlier batches."""
+    def all_of(table: str) -> DataFrame:
+        return reduce(DataFrame.unionByName, [getattr(r, table) for r in rows])
+
+    for table in ("entries", "runs", "usage"):
+        store.write(table, all_of(table), batch_id)
+    store.write("errors", errors, batch_id)
+    listed = known.select("path", "source_id", "created_at").unionByName(store.rows("source_files", SOURCES, before=batch_id))
+    merged = J.upsert_source_files(listed, all_of("source_paths"), F.to_timestamp(F.lit(as_of)))
+    store.write("source_files", merged.where("is_new").select("path", "source_id", "created_at"), batch_id)
+
+
+def ingest_transcripts_batch(store: BatchStore, responses: DataFrame, known: DataFrame, batch_id: int,
+                             as_of: str = AS_OF) -> None:
+    """Write an entry, a run and a usage row per accepted response, and the others with
+    their reason to ``errors``. ``responses`` are saved ones (path, modificationTime,
+    value); those that an earlier batch gave an entry are skipped."""
+    done = store.rows("entries", ENTRIES, before=batch_id).select("path")
+    parsed = reliable_checkpoint(J.parse_transcripts(J.scan_transcripts(responses.join(done, "path", "left_anti"))))
+    rejected = parsed.where(F.col("reason").isNotNull()).select("path", F.col("reason").alias("error"))
+    _write_journal(store, batch_id, [J.transcript_journal(parsed.where(F.col("reason").isNull()))], known, rejected, as_of)
+
+
 def ingest_transcripts(spark: SparkSession, root: str) -> DataFrame:
-    """The entry, run and usage fields of every accepted response, one row
-    each (the three journal rows share one key, so this is one projection)."""
-    return _accepted(spark, root).select(
-        "path", J.source_title(F.col("source_file")).alias("title"), "text", "model", "routed_language",
-        "logprobs_present", "source_file", "input_tokens", "output_tokens", "total_tokens")
+    """The entry, run and usage fields of every accepted response, read back from the
+    journal tables they were written to."""
+    store = BatchStore(spark, scratch_folder(spark, "transcripts"))
+    ingest_transcripts_batch(store, _t(spark, root, "transcripts"), _t(spark, root, "known_sources"), 0)
+    runs = store.rows("runs", RUNS).select("entry_id", "run_id", "source_file", "model", "routed_language", "logprobs_present")
+    usage = store.rows("usage", USAGE).select("run_id", "input_tokens", "output_tokens", "total_tokens")
+    return store.rows("entries", ENTRIES).join(runs, "entry_id").join(usage, "run_id").select(
+        "path", "title", "text", "model", "routed_language", "logprobs_present", "source_file",
+        "input_tokens", "output_tokens", "total_tokens")
 
 
 def extract_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -75,10 +114,23 @@ def extract_pdf_text(spark: SparkSession, root: str) -> DataFrame:
     return X.extract_pdf_text(FS.scan_files(_t(spark, root, "landed_files")))
 
 
+def ingest_documents_batch(store: BatchStore, landed: DataFrame, known: DataFrame, batch_id: int, as_of: str = AS_OF) -> None:
+    """Write a source file, an entry and a run per readable TXT, DOCX and PDF file that
+    neither ``known`` nor an earlier batch has. Unreadable files go to ``errors``."""
+    seen = known.select("path").unionByName(store.rows("source_files", SOURCES, before=batch_id).select("path"))
+    files = FO.unprocessed_files(FS.scan_files(landed), seen).where(F.col("kind") == "text")
+    extracted = reliable_checkpoint(X.extract_text(files))
+    unreadable = extracted.where(F.col("error").isNotNull()).select("path", "error")
+    _write_journal(store, batch_id, [J.document_journal(J.document_rows(extracted))], known, unreadable, as_of)
+
+
 def ingest_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Entry, source and run fields of the unprocessed TXT and DOCX files."""
-    files = _unprocessed(spark, root).where(F.col("kind") == "text")
-    return J.document_rows(X.extract_documents(files)).select("path", "title", "text", "model", "response_json")
+    """Entry and run fields of the unprocessed documents, read back from the journal
+    tables they were written to."""
+    store = BatchStore(spark, scratch_folder(spark, "documents"))
+    ingest_documents_batch(store, _t(spark, root, "landed_files"), _t(spark, root, "known_sources"), 0)
+    runs = store.rows("runs", RUNS).select("entry_id", "model", "response_json")
+    return store.rows("entries", ENTRIES).join(runs, "entry_id").select("path", "title", "text", "model", "response_json")
 
 
 @dataclass
@@ -99,13 +151,12 @@ def files_to_journal_batch(spark: SparkSession, landed: DataFrame, known: DataFr
     ``store_root``: documents are extracted, audio takes its saved responses
     (``responses`` from :func:`accepted_responses`).
 
-    Paths already in ``known`` or in the store's source_files are skipped.
-    Entries, runs and usage are written first and source_files last, each
-    replacing this batch's partition, so a replay completes a half-written
-    batch and a second run adds nothing.
+    Paths already in ``known`` or in the store's source_files are skipped, so a
+    second run adds nothing. Audio without a response gives an error row, and each
+    later batch looks for its response again.
     """
     store = BatchStore(spark, store_root)
-    stored = store.rows("source_files", "path string, source_id bigint, created_at timestamp", before=batch_id)
+    stored = store.rows("source_files", SOURCES, before=batch_id)
     seen = known.select("path").unionByName(stored.select("path"))
     candidates = FO.unprocessed_files(FS.scan_files(landed), seen)
 
@@ -115,45 +166,43 @@ def files_to_journal_batch(spark: SparkSession, landed: DataFrame, known: DataFr
     doc_rows = J.document_rows(extracted)
     doc_journal = J.document_journal(doc_rows)
 
-    audio = candidates.where(F.col("kind") == "audio").select("path")
+    arrived = candidates.where(F.col("kind") == "audio").select("path")
+    waiting = store.rows("errors", ERRORS, before=batch_id).where(F.col("error") == "no_response").select("path")
+    audio = reliable_checkpoint(arrived.union(waiting.join(seen, "path", "left_anti")).distinct())
     # Byte-identical responses for one file count once.
     matched = reliable_checkpoint(
         responses.join(audio.select(F.col("path").alias("source_file")), "source_file")
         .dropDuplicates(["source_file", "response"])
         .withColumn("path", F.col("source_file")))
     tr = J.transcript_journal(matched, key=F.concat_ws("\u0000", "source_file", F.sha2("response", 256)))
-    entries = tr.entries.unionByName(doc_journal.entries)
-    store.write("entries", entries, batch_id)
-    store.write("runs", tr.runs.unionByName(doc_journal.runs), batch_id)
-    store.write("usage", tr.usage, batch_id)
-    new_paths = tr.source_paths.unionByName(doc_journal.source_paths)
-    sources = J.upsert_source_files(stored, new_paths, F.to_timestamp(F.lit(as_of))).where("is_new")
-    store.write("source_files", sources.select("path", "source_id", "created_at"), batch_id)
-
-    written = store.batch("entries", "entry_id string, path string, title string, text string, "
-                                     "mood string, tags array<string>", batch_id)
-    runs = store.batch("runs", "entry_id string, model string", batch_id)
-    added = written.join(runs.select("entry_id", "model"), "entry_id")
+    # Audio that already waits has its error row from the batch it arrived in.
+    no_response = (arrived.join(matched.select("path"), "path", "left_anti").join(waiting, "path", "left_anti")
+                   .select("path", F.lit("no_response").alias("error")))
+    unreadable = extracted.where(F.col("error").isNotNull()).select("path", "error")
+    _write_journal(store, batch_id, [tr, doc_journal], known, no_response.unionByName(unreadable), as_of)
+    return JournalBatch(_entries(store.batch("entries", ENTRIES, batch_id), store.batch("runs", RUNS, batch_id)),
+                        store.batch("errors", ERRORS, batch_id))
+
+
+def _entries(entries: DataFrame, runs: DataFrame) -> DataFrame:
     kind = F.when(F.col("model").startswith("text_extractor_"), F.lit("document")).otherwise(F.lit("transcript"))
-    out = added.select("path", kind.alias("kind"), "title", "text", "model")
+    return entries.join(runs.select("entry_id", "model"), "entry_id").select("path", kind.alias("kind"), "title", "text", "model")
 
-    no_response = audio.join(matched.select(F.col("source_file").alias("path")), "path", "left_anti").select(
-        "path", F.lit("no_response").alias("error"))
-    bad_docs = extracted.where(F.col("error").isNotNull()).select("path", "error")
-    store.write("errors", no_response.unionByName(bad_docs), batch_id)
-    return JournalBatch(out, store.batch("errors", "path string, error string", batch_id))
+
+def saved_responses(store: BatchStore, transcripts: DataFrame, batch_id: int) -> DataFrame:
+    """The accepted responses among all saved so far. Only those that no earlier batch
+    has seen are parsed; they are kept in the store for the batches to come."""
+    seen = store.rows("responses", "path string, modificationTime timestamp", before=batch_id).select("path", "modificationTime")
+    fresh = transcripts.join(seen, ["path", "modificationTime"], "left_anti")
+    store.write("responses", J.parse_transcripts(J.scan_transcripts(fresh)), batch_id)
+    return store.latest("responses", "path string", ["path"], before=batch_id + 1).where(F.col("reason").isNull())
 
 
 def stored_entries(spark: SparkSession, store_root: str) -> DataFrame:
     """Every entry in the journal tables under ``store_root``, with its kind
     and model."""
     store = BatchStore(spark, store_root)
-    entries = store.rows("entries", "entry_id string, path string, title string, text string, "
-                                    "mood string, tags array<string>")
-    runs = store.rows("runs", "entry_id string, model string")
-    kind = F.when(F.col("model").startswith("text_extractor_"), F.lit("document")).otherwise(F.lit("transcript"))
-    return entries.join(runs.select("entry_id", "model"), "entry_id").select(
-        "path", kind.alias("kind"), "title", "text", "model")
+    return _entries(store.rows("entries", ENTRIES), store.rows("runs", RUNS))
 
 
 def files_to_journal(spark: SparkSession, root: str) -> DataFrame:

@@ -216,10 +216,13 @@ def mail_to_tables(spark: SparkSession, root: str) -> DataFrame:
     return _run_job(spark, root, relabel=True).messages.select(*STORED_MESSAGE_COLUMNS)
 
 
-def batch_summary(spark: SparkSession, root: str) -> DataFrame:
+def batch_summary(spark: SparkSession, root: str, senders_path: str | None = None) -> DataFrame:
+    """Totals of one batch of mail. Its distinct senders are written to
+    ``senders_path`` (default: a fresh folder below the checkpoint root)."""
     batch = _ingest(spark, root).accepted.withColumn("label_applied", F.lit(True)).withColumn(
         "saved_to_db", F.lit(True))
-    totals, _senders = R.batch_summary(batch)
+    totals, senders = R.batch_summary(batch)
+    senders.write.parquet(senders_path or scratch_folder(spark, "batch-senders"))
     return totals
 
 

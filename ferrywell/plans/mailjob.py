@@ -73,8 +73,20 @@ def ingest_mail_batch(spark: SparkSession, lines: DataFrame, store_root: str, ba
     quarantine = line_rejects.unionByName(message_rejects)
     store.write("quarantine", quarantine, batch_id)
 
+    new_labels = result.new.mail_labels
+    if relabel_saved:
+        # Labels that are in use but not listed count too, so that a new label's id is free.
+        listed = M.known_labels(spark, label_names).select("label_id", "name")
+        known = listed.unionByName(result.tables.mail_labels.select("label_id", "name")).distinct()
+        asked = [(n, "add") for n in add_labels] + [(n, "remove") for n in remove_labels]
+        resolved = S.resolve_labels(spark, known, asked).collect()  # one row per name asked for
+        add_ids = [r["label_id"] for r in resolved if r["mode"] == "add"]
+        remove_ids = [r["label_id"] for r in resolved if r["mode"] == "remove" and r["label_id"]]
+        created = sorted({(r["label_id"], r["name"], "user", None, "{}") for r in resolved if r["created"]})
+        new_labels = new_labels.unionByName(spark.createDataFrame(created, S.LABEL_SCHEMA))
+
     store.write("threads", result.new.threads, batch_id)
-    store.write("mail_labels", result.new.mail_labels, batch_id)
+    store.write("mail_labels", new_labels, batch_id)
     store.write("message_labels", result.new.message_labels, batch_id)
     store.write("attachments", result.new.attachments, batch_id)
     store.write("messages", result.new.messages, batch_id)
@@ -82,10 +94,6 @@ def ingest_mail_batch(spark: SparkSession, lines: DataFrame, store_root: str, ba
     saved = store.rows("messages", S.MESSAGE_SCHEMA).where(F.col("saved_to_db")).select("message_id")
     accepted = result.accepted.join(saved, "message_id", "left_semi")
     if relabel_saved:
-        known = M.known_labels(spark, label_names)
-        add = [x for x in M.resolve_label_ids(known, add_labels)]
-        add_ids = [x if x is not None else n for x, n in zip(add, add_labels)]
-        remove_ids = [x for x in M.resolve_label_ids(known, remove_labels) if x is not None]
         store.write("relabels", S.relabel(accepted, add_ids, remove_ids), batch_id)
 
     return MailBatchResult(
