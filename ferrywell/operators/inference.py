@@ -1,8 +1,8 @@
 """Keyword language detection, language routing and batch transcription.
 
-Detection is native: the lexicon becomes literal keyword arrays and each
-language's score is the number of its keywords found in the lower-cased text,
-so it runs inside generated code with no Python and no shuffle.
+Detection is native: the lexicon is gathered into one row that joins every
+text, and each language's score is the number of its keywords found in the
+lower-cased text, so there is no Python and no text is shuffled.
 
 Transcription calls a caller-supplied model. Only the audio rows that need a
 call go to Python, in Arrow batches through ``mapInArrow``; the model client
@@ -20,60 +20,41 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest lexicon turned into literal arrays; a lexicon is configuration.
-MAX_LEXICON_ROWS = 100_000
+from ferrywell.session import broadcast_if_small, reliable_checkpoint, with_one_row
 
 # Shortest probe that the router sends to the detection model, in seconds.
 MIN_PROBE_SECONDS = 5.0
 
 
-def load_lexicon(lexicon: DataFrame) -> list[tuple[str, int, list[str]]]:
-    """(lang, priority, distinct lower-cased keywords) in priority order.
+def load_lexicon(lexicon: DataFrame) -> DataFrame:
+    """The lexicon (lang, priority, keyword) as one row: an array with each
+    language's priority and distinct lower-cased keywords."""
+    languages = lexicon.where(F.col("keyword").isNotNull()).groupBy("lang").agg(
+        F.min("priority").alias("priority"), F.collect_set(F.lower("keyword")).alias("keywords"))
+    return languages.agg(F.collect_list(F.struct("lang", "priority", "keywords")).alias("_lexicon"))
 
-    The lexicon is a small configuration table; it is collected after a
-    bounded read so that a wrong input fails fast instead of flooding the
-    driver.
-    """
-    rows = (lexicon.select(F.col("lang"), F.col("priority"), F.lower("keyword").alias("keyword"))
-            .where(F.col("keyword").isNotNull()).distinct().limit(MAX_LEXICON_ROWS + 1).collect())
-    if len(rows) > MAX_LEXICON_ROWS:
-        raise ValueError(f"lexicon has more than {MAX_LEXICON_ROWS} keywords")
-    langs: dict[str, tuple[int, set[str]]] = {}
-    for r in rows:
-        pri, kws = langs.setdefault(r["lang"], (r["priority"], set()))
-        langs[r["lang"]] = (min(pri, r["priority"]), kws | {r["keyword"]})
-    return sorted(((lang, pri, sorted(kws)) for lang, (pri, kws) in langs.items()), key=lambda x: (x[0] is None, x[1], x[0]))
-
-
-def language_scores(lowered: Column, lexicon: list[tuple[str, int, list[str]]]) -> Column:
+
+def language_scores(lowered: Column, lexicon: Column) -> Column:
     """``struct<score int, lang string>`` of the winning language: most
     distinct keywords found as substrings of the already lower-cased text;
     ties go to the smaller priority. The score is 0 and lang null when
     nothing hits. Pass a column, not an expression: the text is read once
     per keyword."""
-    if not lexicon:
-        return F.struct(F.lit(0).alias("score"), F.lit(None).cast("string").alias("lang"))
-    per_lang = [
-        F.struct(
-            F.size(F.filter(F.array(*[F.lit(k) for k in kws]), lambda k: F.instr(lowered, k) > 0)).alias("score"),
-            F.lit(-pri).alias("rank"),
-            F.lit(lang).alias("lang"),
-        )
-        for lang, pri, kws in lexicon
-    ]
-    best = F.array_max(F.array(*per_lang))
+    best = F.array_max(F.transform(lexicon, lambda x: F.struct(
+        F.size(F.filter(x["keywords"], lambda k: F.instr(lowered, k) > 0)).alias("score"),
+        (-x["priority"]).alias("rank"), x["lang"].alias("lang"))))
     hit = F.coalesce(best["score"] > 0, F.lit(False))
     return F.struct(F.when(hit, best["score"]).otherwise(F.lit(0)).cast("int").alias("score"),
                     F.when(hit, best["lang"]).alias("lang"))
 
 
-def detect_language(texts: DataFrame, lexicon: list[tuple[str, int, list[str]]],
-                    text_col: str = "text") -> DataFrame:
-    """Add ``language`` and ``score`` to every row."""
-    lowered = texts.withColumn("_lower", F.lower(F.col(text_col)))
-    s = language_scores(F.col("_lower"), lexicon)
+def detect_language(texts: DataFrame, lexicon: DataFrame, text_col: str = "text") -> DataFrame:
+    """Add ``language`` and ``score`` to every row. ``lexicon`` comes from
+    :func:`load_lexicon`."""
+    lowered = with_one_row(texts.withColumn("_lower", F.lower(F.col(text_col))), lexicon)
+    s = language_scores(F.col("_lower"), F.col("_lexicon"))
     return lowered.withColumn("_lang", s).withColumn("language", F.col("_lang.lang")).withColumn(
-        "score", F.col("_lang.score")).drop("_lang", "_lower")
+        "score", F.col("_lang.score")).drop("_lang", "_lower", "_lexicon")
 
 
 @dataclass(frozen=True)
@@ -133,7 +114,7 @@ def _call_model(rows: DataFrame, factory: TranscriberFactory, settings_col: str,
     return rows.mapInArrow(run, ", ".join(f"{n} string" for n, _ in out_fields))
 
 
-def route_language(audio: DataFrame, factory: TranscriberFactory, lexicon: list[tuple[str, int, list[str]]],
+def route_language(audio: DataFrame, factory: TranscriberFactory, lexicon: DataFrame,
                    options: TranscribeOptions = TranscribeOptions()) -> DataFrame:
     """Language per audio row (path, content, ...): the forced one; else, with
     routing on, keyword detection over a cheap probe transcript of the first
@@ -148,14 +129,14 @@ def route_language(audio: DataFrame, factory: TranscriberFactory, lexicon: list[
     settings = json.dumps({"model": options.detect_model, "language": None,
                            "temperature": options.temperature, "seconds": seconds})
     calls = _call_model(base.withColumn("_settings", F.lit(settings)), factory, "_settings")
-    probed = calls.withColumn("probe_text", F.get_json_object("response", "$.text")).withColumn(
-        "_lower", F.lower("probe_text"))
-    scored = language_scores(F.col("_lower"), lexicon)
+    probed = with_one_row(calls.withColumn("probe_text", F.get_json_object("response", "$.text")).withColumn(
+        "_lower", F.lower("probe_text")), lexicon)
+    scored = language_scores(F.col("_lower"), F.col("_lexicon"))
     return probed.select("path", scored["lang"].alias("routed_language"), "probe_text",
                          F.col("error").alias("probe_error"))
 
 
-def transcribe_files(audio: DataFrame, factory: TranscriberFactory, lexicon: list[tuple[str, int, list[str]]],
+def transcribe_files(audio: DataFrame, factory: TranscriberFactory, lexicon: DataFrame,
                      options: TranscribeOptions = TranscribeOptions()) -> DataFrame:
     """Transcribe each audio row (path, content, ...) with the main model, in
     the routed language, and attach the run metadata as ``_meta``.
@@ -165,15 +146,19 @@ def transcribe_files(audio: DataFrame, factory: TranscriberFactory, lexicon: lis
     error, never a lost row. Calls are at least once: write the result before
     using it twice.
     """
-    routed = route_language(audio, factory, lexicon, options)
+    if options.language is None and options.language_routing:
+        # Stored, so that no probe is called twice. Only paths and languages move, not the audio.
+        routed = reliable_checkpoint(route_language(audio, factory, lexicon, options).select("path", "routed_language"))
+        rows = audio.join(broadcast_if_small(routed), "path", "left")
+    else:
+        rows = audio.withColumn("routed_language", F.lit(options.language).cast("string"))
     seconds_used = options.language_routing and options.language is None and options.use_probe and options.slicer
     probe = F.lit(options.probe_seconds if options.use_probe else None).cast("double")
     settings = F.to_json(F.struct(
         F.lit(options.model).alias("model"), F.col("routed_language").alias("language"),
         F.lit(options.temperature).alias("temperature"), F.lit(None).cast("double").alias("seconds")),
         {"ignoreNullFields": "false"})
-    rows = audio.join(routed.select("path", "routed_language"), "path", "left").withColumn("_settings", settings)
-    calls = _call_model(rows, factory, "_settings", keep=("routed_language",))
+    calls = _call_model(rows.withColumn("_settings", settings), factory, "_settings", keep=("routed_language",))
     meta = F.to_json(F.struct(
         F.lit(options.model).alias("model"), F.lit(options.detect_model).alias("detect_model"),
         F.col("path").alias("source_file"), F.lit(options.language is not None).alias("forced_language"),

@@ -248,17 +248,9 @@ def detect_language(spark: SparkSession, root: str) -> DataFrame:
         "path", "language", "score")
 
 
-def _runs_with_day(spark: SparkSession, root: str) -> DataFrame:
-    accepted = _accepted(spark, root)
-    rows = J.transcript_journal(accepted)
-    days = accepted.select("path", utc_date(F.col("modificationTime")).alias("day"))
-    return (rows.runs.select("run_id", "path", "model")
-            .join(rows.usage.select("run_id", "input_tokens", "output_tokens"), "run_id")
-            .join(days, "path"))
-
-
 def usage_rollup(spark: SparkSession, root: str) -> DataFrame:
-    return R.usage_rollup(_runs_with_day(spark, root), _t(spark, root, "model_prices"))
+    runs = _accepted(spark, root).select("model", utc_date(F.col("modificationTime")).alias("day"), "input_tokens", "output_tokens")
+    return R.usage_rollup(runs, _t(spark, root, "model_prices"))
 
 
 def run_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -43,7 +43,7 @@ def scan_mail(lines: DataFrame) -> DataFrame:
     """One row per distinct ``(path, line_no)`` with its message and thread id
     and label count, or a reject reason: 'blank', 'malformed', 'not_object'
     or 'no_id'."""
-    parsed = parse_mail_lines(lines.dropDuplicates(["path", "line_no"]))
+    parsed = parse_mail_lines(lines)
     ok = F.col("reason").isNull()
     v = F.col("v")
     labels = F.try_variant_get(v, "$.labelIds", "array<variant>")
@@ -53,4 +53,4 @@ def scan_mail(lines: DataFrame) -> DataFrame:
         F.when(ok, F.try_variant_get(v, "$.threadId", "string")).alias("thread_id"),
         F.when(ok, F.coalesce(F.size(labels), F.lit(0))).cast("int").alias("label_count"),
         "reason",
-    )
+    ).dropDuplicates(["path", "line_no"])  # copies are equal; their few fields are cheaper to shuffle than the lines

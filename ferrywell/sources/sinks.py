@@ -29,7 +29,9 @@ def write_transcripts(results: DataFrame, out_root: str, batch_id: str, run_stam
     target = f"{out_root.rstrip('/')}/batch={batch_id}"
     try:
         lines.write.mode("errorifexists").text(target)
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_ALREADY_EXISTS":
+            raise
         target = f"{target}-{run_stamp}"
         lines.write.mode("errorifexists").text(target)
     return target

@@ -56,6 +56,16 @@ def test_unique_names_match_greedy(spark, rows):
         assert [got[i] for i in idx] == greedy_names([rows[i][1] for i in idx])
 
 
+def test_one_other_name_among_many_copies(spark):
+    names = ["image.png"] * 60_000 + ["image_1.png", "image_70000.png"] + ["image.png"] * 40_000
+    df = spark.range(len(names)).select(F.col("id").alias("arrival"), F.lit("d").alias("folder"), F.when(F.col("id") == 60_000, "image_1.png")
+                                        .when(F.col("id") == 60_001, "image_70000.png").otherwise("image.png").alias("safe"))
+    got = {r.arrival: r.file_name for r in A.unique_filenames(df, "folder", "safe", [F.col("arrival")]).collect()}
+    want = ["image.png", *(f"image_{k}.png" for k in range(1, 60_000)), "image_1_1.png", "image_70000.png",
+            *(f"image_{k}.png" for k in range(60_000, 100_001) if k != 70_000)]
+    assert [got[i] for i in range(len(names))] == want
+
+
 def test_number_rows_is_gap_free_and_ordered(spark):
     # a skewed grouping: one group holds most rows
     df = spark.range(0, 5000).select((F.col("id") % 7).alias("v"), F.when(F.col("id") % 10 < 8, "hot")
@@ -111,6 +121,10 @@ def test_parse_transcripts_reasons_and_defaults(spark):
 LEXICON = [("pt", 1, ["não", "obrigado"]), ("es", 2, ["gracias", "hola"]), ("en", 3, ["hi", "the"])]
 
 
+def lexicon_of(spark, languages=LEXICON):
+    return I.load_lexicon(spark.createDataFrame([(lang, p, k) for lang, p, ks in languages for k in ks], "lang string, priority int, keyword string"))
+
+
 def brute_language(text):
     low = text.lower()
     best = (0, None)
@@ -126,9 +140,10 @@ def test_detect_language_matches_brute_force(spark):
     texts = ["Hola, gracias!", "This is the end", "não, obrigado; hola gracias", "nothing", "", None,
              "GRACIAS the"]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, text string")
-    got = {r.id: (r.language, r.score) for r in I.detect_language(df, LEXICON).collect()}
+    got = {r.id: (r.language, r.score) for r in I.detect_language(df, lexicon_of(spark)).collect()}
     for i, t in enumerate(texts):
         assert got[i] == (brute_language(t or ""))
+    assert {(r.language, r.score) for r in I.detect_language(df, lexicon_of(spark, [])).collect()} == {(None, 0)}
 
 
 def fake_factory():
@@ -149,7 +164,7 @@ def test_transcribe_files_routes_and_keeps_failures(spark):
     audio = spark.createDataFrame([("a/es.mp3", b"x"), ("a/en.wav", b"y"), ("a/bad.m4a", b"")],
                                   "path string, content binary")
     opts = I.TranscribeOptions(language_routing=True)
-    got = {r.path: r for r in I.transcribe_files(audio, fake_factory, LEXICON, opts).collect()}
+    got = {r.path: r for r in I.transcribe_files(audio, fake_factory, lexicon_of(spark), opts).collect()}
     assert got["a/es.mp3"].routed_language == "es"
     assert got["a/en.wav"].routed_language == "en"
     assert got["a/bad.m4a"].response_json is None and "cannot decode" in got["a/bad.m4a"].error
@@ -157,7 +172,7 @@ def test_transcribe_files_routes_and_keeps_failures(spark):
     assert body["text"] == "hola gracias the"
     assert body["_meta"]["source_file"] == "a/es.mp3" and body["_meta"]["probe_seconds"] == 25.0
     forced = I.TranscribeOptions(language="de")
-    got = {r.path: r.routed_language for r in I.transcribe_files(audio, fake_factory, LEXICON, forced).collect()}
+    got = {r.path: r.routed_language for r in I.transcribe_files(audio, fake_factory, lexicon_of(spark), forced).collect()}
     assert got == {"a/es.mp3": "de", "a/en.wav": "de", "a/bad.m4a": "de"}
 
 
