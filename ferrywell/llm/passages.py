@@ -48,7 +48,8 @@ class Windows:
         self.at = whole - words.text[self.text]
 
 
-def _passes(filter_words: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+def passes(filter_words: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which hashes a filter from :func:`hash_filter` lets through."""
     bit = hashes & np.uint64((1 << FILTER_BITS) - 1)
     return (filter_words[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
 
@@ -86,7 +87,7 @@ def _edges(texts: DataFrame, repeated: np.ndarray) -> DataFrame:
             joined = np.append(w.text[1:] == w.text[:-1], False) if len(w.text) else np.zeros(0, bool)
             after = np.where(joined, np.roll(w.hash, -1), np.uint64(0))
             before = np.where(np.roll(joined, 1), np.roll(w.hash, 1), np.uint64(0))
-            on = _passes(repeated, w.least)
+            on = passes(repeated, w.least)
             docs = batch["doc"].to_numpy(zero_copy_only=False)
             yield pa.RecordBatch.from_arrays([*(pa.array(x[on].view(np.int64)) for x in (w.hash, before, after)), pa.array(docs[w.text[on]]), pa.array(w.at[on])],
                                              ["hash", "before", "after", "doc", "at"])
@@ -115,7 +116,7 @@ def _beginnings(texts: DataFrame, heads: np.ndarray) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
             w = Windows(batch["text"])
-            on = _passes(heads, w.hash)
+            on = passes(heads, w.hash)
             rows = pa.array(w.text[on])
             yield pa.RecordBatch.from_arrays([batch["key"].take(rows), batch["doc"].take(rows), pa.array(w.hash[on].view(np.int64)), pa.array(w.at[on])],
                                              ["key", "doc", "hash", "at"])
