@@ -79,21 +79,20 @@ def find_parts(texts: DataFrame) -> DataFrame:
 
 
 def link_parts(parts: DataFrame, reach: int = 200) -> DataFrame:
-    """All parts that are no weak ones, and the weak ones that start at most ``reach``
-    characters from the start of a complementary part in the same text.
+    """All parts that are no weak ones, and the weak ones with at most ``reach``
+    characters between them and a complementary part in the same text. Parts that
+    overlap have none between them.
 
-    The text is cut into stretches of ``reach`` characters. Each stretch tells itself
-    and its neighbours the first and last start per role, which is all that a part has
-    to compare with, so many parts in a text never meet pair by pair.
+    Of the complementary parts that start before a weak part's reach is over, the one
+    that ends last tells if any is near. A running maximum over the text gives its end,
+    so many parts in a text never meet pair by pair.
     """
     needs = F.create_map(*[x for role, others in COMPLEMENTS.items() for x in (F.lit(role), F.array(*map(F.lit, others)))])
-    placed = parts.withColumn("stretch", F.floor(F.col("start") / reach))
-    told = (placed.groupBy("key", "stretch", "role").agg(F.min("start").alias("first"), F.max("start").alias("last"))
-            .select("key", F.explode(F.array(*[F.col("stretch") + i for i in (-1, 0, 1)])).alias("stretch"), F.col("role").alias("needed"), "first", "last"))
-    weak = placed.where("weak").withColumn("needed", F.explode(F.element_at(needs, F.col("role"))))
-    near = (F.col("w.start") - reach <= F.col("t.last")) & (F.col("w.start") + reach >= F.col("t.first"))
-    same = (F.col("w.key") == F.col("t.key")) & (F.col("w.stretch") == F.col("t.stretch")) & (F.col("w.needed") == F.col("t.needed"))
-    linked = weak.alias("w").join(told.alias("t"), same & near, "left_semi")
+    told = parts.select("*", F.col("role").alias("needed"), F.col("start").alias("at"), F.lit(False).alias("asks"))
+    weak = parts.where("weak").select("*", F.explode(F.element_at(needs, F.col("role"))).alias("needed"), (F.col("end") + reach).alias("at"), F.lit(True).alias("asks"))
+    before = Window.partitionBy("key", "needed").orderBy("at", "asks").rowsBetween(Window.unboundedPreceding, 0)
+    last = F.max(F.when(~F.col("asks"), F.col("end"))).over(before)
+    linked = told.union(weak).withColumn("last", last).where(F.col("asks") & (F.col("last") >= F.col("start") - reach))
     return parts.where("not weak").union(linked.select(parts.columns).distinct())
 
 
