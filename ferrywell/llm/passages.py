@@ -80,7 +80,8 @@ def _sampled(texts: DataFrame) -> DataFrame:
 
 def _edges(texts: DataFrame, repeated: np.ndarray) -> DataFrame:
     """The windows whose least k-gram is in ``repeated``, with the windows before and
-    after them (0 at the text's ends)."""
+    after them (0 at the text's ends), and the text they are in, as several may have
+    the same ``doc``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
             w = Windows(batch["text"])
@@ -88,11 +89,11 @@ def _edges(texts: DataFrame, repeated: np.ndarray) -> DataFrame:
             after = np.where(joined, np.roll(w.hash, -1), np.uint64(0))
             before = np.where(np.roll(joined, 1), np.roll(w.hash, 1), np.uint64(0))
             on = passes(repeated, w.least)
-            docs = batch["doc"].to_numpy(zero_copy_only=False)
-            yield pa.RecordBatch.from_arrays([*(pa.array(x[on].view(np.int64)) for x in (w.hash, before, after)), pa.array(docs[w.text[on]]), pa.array(w.at[on])],
-                                             ["hash", "before", "after", "doc", "at"])
+            rows = pa.array(w.text[on])
+            yield pa.RecordBatch.from_arrays([*(pa.array(x[on].view(np.int64)) for x in (w.hash, before, after)), batch["doc"].take(rows), batch["of"].take(rows), pa.array(w.at[on])],
+                                             ["hash", "before", "after", "doc", "of", "at"])
 
-    return texts.select("doc", "text").mapInArrow(run, "hash long, before long, after long, doc long, at long")
+    return texts.select("doc", F.xxhash64("key").alias("of"), "text").mapInArrow(run, "hash long, before long, after long, doc long, of long, at long")
 
 
 def compact(edges: DataFrame) -> DataFrame:
@@ -100,15 +101,15 @@ def compact(edges: DataFrame) -> DataFrame:
     documents share, the smallest document that has it, and its number of windows."""
     one = lambda c: F.when(F.min(c) == F.max(c), F.min(c)).alias(c)
     shared = reliable_checkpoint(
-        edges.groupBy("hash").agg(F.min(F.struct("doc", "at")).alias("source"), F.max("doc").alias("last"), one("before"), one("after"))
-        .where("source.doc < last").select("hash", "source.doc", "source.at", "before", "after"))
+        edges.groupBy("hash").agg(F.min(F.struct("doc", "of", "at")).alias("source"), F.max("doc").alias("last"), one("before"), one("after"))
+        .where("source.doc < last").select("hash", "source.*", "before", "after"))
     # A window goes on its predecessor's path if neither has another neighbour there. All
     # of their occurrences then lie side by side, the first ones too.
     led = shared.select(F.col("hash").alias("from"), F.col("after").alias("to")).where("to is not null")
     placed = shared.join(led, (F.col("before") == F.col("from")) & (F.col("hash") == F.col("to")), "left")
-    path = F.sum(F.when(F.col("from").isNull(), 1).otherwise(0)).over(Window.partitionBy("doc").orderBy("at"))
-    return (placed.withColumn("path", path).groupBy("doc", "path")
-            .agg(F.max(F.when(F.col("from").isNull(), F.col("hash"))).alias("hash"), F.count("*").alias("size")).drop("path"))
+    path = F.sum(F.when(F.col("from").isNull(), 1).otherwise(0)).over(Window.partitionBy("doc", "of").orderBy("at"))
+    return (placed.withColumn("path", path).groupBy("doc", "of", "path")
+            .agg(F.max(F.when(F.col("from").isNull(), F.col("hash"))).alias("hash"), F.count("*").alias("size")).drop("of", "path"))
 
 
 def _beginnings(texts: DataFrame, heads: np.ndarray) -> DataFrame:
