@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ferrywell.llm.components import connected_components
 from ferrywell.llm.words import LOWER, SPACE, find_words, pieces
-from ferrywell.session import broadcast_if_small, reliable_checkpoint
+from ferrywell.session import broadcast_if_small, reliable_checkpoint, scratch_folder
 from ferrywell.sources.tables import read_table
 
 BITS = 64
@@ -213,24 +213,33 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4, dense:
     component of such rows alone has a null id. Repeated rows come out repeated.
     """
     prints = reliable_checkpoint(fingerprints(docs.select("doc_id", "text"), shingle))
-    first = reliable_checkpoint(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")))
+    return _with_least(prints, F.col("doc_id"), distance, dense).select(
+        "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), F.col("least").alias("component_id"))
+
+
+def _with_least(prints: DataFrame, value: Column, distance: int, dense: int = 2000) -> DataFrame:
+    """``prints`` with the ``least`` value among all rows of their component."""
+    first = reliable_checkpoint(prints.groupBy("fingerprint").agg(F.min(value).alias("first")))
     roots = connected_components(link_fingerprints(first.select("fingerprint"), distance, dense))
     rooted = first.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
         "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
-    least = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    groups = rooted.join(least, "root").select("fingerprint", "component_id")
-    return prints.join(groups, "fingerprint").select(
-        "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+    least = rooted.groupBy("root").agg(F.min("first").alias("least"))
+    groups = rooted.join(least, "root").select("fingerprint", "least")
+    return prints.join(groups, "fingerprint")
 
 
 def keep_representatives(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
-    """One row of each group of near duplicates, with all columns of ``docs``: the one
-    with the smallest doc_id. Repeated rows of that id and rows without an id are not
-    told apart and all stay."""
-    groups = near_duplicates(docs, shingle, distance)
-    # Few documents have an earlier near duplicate, so their ids are the small side.
-    later = reliable_checkpoint(groups.where("doc_id > component_id").select(F.col("doc_id").alias("_later")).distinct())
-    return docs.join(broadcast_if_small(later, 2_000_000), docs["doc_id"] == F.col("_later"), "left_anti")
+    """One row of each group of near duplicates, with all columns of ``docs``: one with
+    the smallest doc_id, where a missing one is larger than any other. Rows are stored
+    with a number, which tells those with the same id apart."""
+    folder = scratch_folder(docs.sparkSession, "numbered")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
+    numbered = docs.sparkSession.read.parquet(folder)
+    prints = reliable_checkpoint(fingerprints(numbered.select("doc_id", "_row", "text"), shingle))
+    order = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", F.col("_row").alias("row"))
+    # Few documents have an earlier near duplicate, so their numbers are the small side.
+    later = reliable_checkpoint(_with_least(prints, order, distance).where(F.col("_row") != F.col("least.row")).select("_row"))
+    return numbered.join(broadcast_if_small(later, 2_000_000), "_row", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
