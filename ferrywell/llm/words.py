@@ -8,12 +8,12 @@ as runs of characters outside it.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 
 SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
@@ -21,7 +21,7 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
 _PIECE_BYTES = 1 << 20
-_BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
+_BASE = 0x9E3779B97F4A7C15
 
 
 class Words(NamedTuple):
@@ -75,16 +75,6 @@ def find_words(texts: pa.Array, breaks: np.ndarray = SPACE) -> Words:
     return Words(data, first, np.flatnonzero(inside[1:-1] & ~after) + 1, np.searchsorted(first, at))
 
 
-@lru_cache(maxsize=1)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the base and of its inverse, modulo 2**64."""
-    def run(x: int) -> np.ndarray:
-        out = np.full(size, x, np.uint64)
-        out[0] = 1
-        return np.cumprod(out, dtype=np.uint64)
-    return run(_BASE), run(pow(_BASE, -1, 1 << 64))
-
-
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread each 64-bit value over all its bits (SplitMix64's finisher)."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -93,12 +83,9 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def word_hashes(words: Words) -> np.ndarray:
-    """A 64-bit hash of each word: a polynomial in its bytes, taken from
-    running sums over the whole piece."""
-    power, inverse = _powers(1 << max(21, len(words.data).bit_length()))
-    total = np.zeros(len(words.data) + 1, np.uint64)
-    np.cumsum((words.data + np.uint64(1)) * power[:len(words.data)], out=total[1:])
-    return mix((total[words.end] - total[words.first]) * inverse[words.first])
+    """The XXH3 hash of each word's bytes, 64 bits."""
+    data, digest = words.data.tobytes(), xxhash.xxh3_64_intdigest
+    return np.fromiter((digest(data[a:b]) for a, b in zip(words.first.tolist(), words.end.tolist())), np.uint64, len(words.first))
 
 
 def gram_hashes(hashes: np.ndarray, k: int) -> np.ndarray:
