@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from ferrywell.llm.components import connected_components
 from ferrywell.llm.words import LOWER, find_words, gram_hashes, mix, pieces, word_hashes
-from ferrywell.session import broadcast_if_small, reliable_checkpoint
+from ferrywell.session import broadcast_if_small, reliable_checkpoint, spread
 from ferrywell.sources.tables import read_table
 
 SHINGLE = 5
@@ -81,7 +81,7 @@ def summarize(docs: DataFrame) -> DataFrame:
                  pa.array(bands, pa.list_(pa.int64())), pa.array(signature, pa.binary())],
                 ["doc_id", "text_key", "n", "same", "bands", "signature"])
 
-    return docs.select("doc_id", F.md5("text").alias("text_key"), "text").mapInArrow(
+    return spread(docs.select("doc_id", "text")).select("doc_id", F.md5("text").alias("text_key"), "text").mapInArrow(
         run, "doc_id long, text_key string, n long, same binary, bands array<long>, signature binary")
 
 
