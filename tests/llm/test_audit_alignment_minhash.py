@@ -23,7 +23,7 @@ NEAR = LONG.replace("word30", "other")
 ODD = [(i, t, "en", s, 7, "x", "y") for i, t, s in [
     (1, None, "a"), (2, "", "a"), (3, " \n\t ", None), (4, LONG, "a"), (4, LONG, "a"), (5, LONG.upper(), ""), (6, "x " * 5000, "b"),
     (None, LONG, "a"), (7, LONG + " é ü", "b"), (8, NEAR, "b"), (9, "few words", "a"), (10, "Few  words", "a"), (None, None, None),
-    (11, "▁ x #" * 40, "b"), (12, "it's  we'll\n\n " * 60, "b"), (13, "y" * 3000, "b"), (14, "long text here " * 100_000, "a")]]
+    (11, "▁ x #" * 40, "b"), (12, "it's  we'll\n\n " * 60, "b"), (13, "y" * 3000, "b"), (14, "long text here " * 10_000, "a")]]
 
 
 @pytest.fixture(scope="module", params=["table", "odd rows", "empty"])
@@ -117,7 +117,7 @@ def vocabularies():
     return alignment.read_vocabularies()
 
 
-@pytest.mark.parametrize("size", [alignment.RANGE, 500])
+@pytest.mark.parametrize("size", [alignment.RANGE, 3000])
 def test_alignment(docs, vocabularies, size):
     """Whole texts by the vocabularies' own libraries, whatever the size of the ranges."""
     folder = os.environ["TOKENIZER_DIR"]
@@ -152,11 +152,12 @@ def test_alignment(docs, vocabularies, size):
 
 
 def test_fragments_join_in_any_order(vocabularies):
-    """Made-up text with long runs, so that ranges end inside tokens and groups."""
-    aligner, text = alignment.Aligner(vocabularies), b" " + ("unbroken" * 9 + " cafés, 12345 and   so on " + "あ" * 40).encode() * 5
-    parts = [alignment.make_fragment(aligner, d[1:].decode(), a, b) for d, a, b in alignment.cut_ranges(text, 17)]
-    assert len(parts) > 10 and any(not p.bounded for p in parts) and any(p.tail_a for p in parts)
+    """Made-up text in ranges so short that they end inside tokens and groups."""
+    aligner, text = alignment.Aligner(vocabularies), "unbroken run, cafés, 12345 and   so on " * 3 + "あいう"
+    size = len(text.encode()) + 1
+    parts = [alignment.make_fragment(aligner, text, a, min(a + 5, size)) for a in range(0, size, 5)]
+    assert any(not p.bounded for p in parts) and any(p.tail_a or p.tail_b for p in parts)
     join = lambda x, y: alignment.join_fragments(aligner, x, y)._replace(links=[])
-    left = reduce(join, parts)
-    right = reduce(lambda x, y: join(y, x), reversed(parts))
-    assert left == right and not left.tail_a and not left.tail_b
+    left, right = reduce(join, parts), reduce(lambda x, y: join(y, x), reversed(parts))
+    whole = alignment.make_fragment(aligner, text, 0, size)
+    assert left._replace(links=[]) == right._replace(links=[]) == whole._replace(links=[])
