@@ -7,8 +7,9 @@ What survives is decided on the full shingle sets.
 
 Pairs within a large bucket are never listed. First every item is tried with one partner
 only, which joins most groups of copies. Items that share a bucket but are not connected
-by then are compared inside tasks, a block of a bucket against another, and only pairs
-that pass come out.
+by then are compared inside tasks, a block of a bucket against another, and only as many
+links come out as connect them. Items that signatures alone connect form a cluster, whose
+full sets are compared in the same way.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferrywell.llm.components import connected_components
@@ -30,10 +31,12 @@ from ferrywell.sources.tables import read_table
 
 SHINGLE = 5
 BANDS, ROWS = 48, 8  # a pair at similarity 0.85 shares no band with a chance of 2 in 10 million
-SIGNATURE = 256  # minima of which a pair's signatures keep a byte each
+SIGNATURE = 128  # minima of which a pair's signatures keep a byte each
 BATCH = 32
 MISS = 1e-7
-BLOCK = 256  # items of a bucket that are compared with as many others at once
+BLOCK = 1024  # items of a bucket that are compared with as many others at once
+SHINGLES = 1 << 21  # shingles of the items that are compared with others by their sets at once
+COLUMNS = 4096
 
 _FACTORS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 _MASKS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64) << np.uint64(32))
@@ -130,48 +133,101 @@ def _plausible_pairs(pairs: DataFrame, items: DataFrame, percent: int) -> DataFr
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(run, "a long, b long")
 
 
-def _block_pairs(members: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``(a, b)`` of items in the same bucket but not the same group that pass the
-    comparison, from ``members (key, size, item, root, n, signature)``. A bucket is cut into
-    blocks, and each two blocks meet in one row."""
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    own = members.withColumn("block", F.pmod(F.xxhash64("item"), blocks).cast("int")).withColumn(
-        "other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    met = own.groupBy("key", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")).agg(
-        F.collect_list(F.struct("block", "item", "root", "n", "signature")).alias("m"))
+def _blocks(members: DataFrame, key: str, count: Column, columns: list[str]) -> DataFrame:
+    """Rows ``(i, j, m)`` in which each two of a group's ``count`` blocks meet; a group's
+    members are dealt into its blocks by their item."""
+    own = members.withColumn("block", F.pmod(F.xxhash64("item"), count).cast("int")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), (count - 1).cast("int"))))
+    return own.groupBy(key, F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")).agg(
+        F.collect_list(F.struct("block", *columns)).alias("m")).select("i", "j", "m")
+
+
+def components(n: int, x: np.ndarray, y: np.ndarray, labels: np.ndarray | None = None) -> np.ndarray:
+    """The least of ``n`` nodes that each can reach over the links ``(x[i], y[i])`` and
+    between nodes with equal ``labels``."""
+    least = np.arange(n)
+    if labels is not None:
+        _, first, group = np.unique(labels, return_index=True, return_inverse=True)
+        x, y = np.concatenate([x, np.arange(n)]), np.concatenate([y, first[group]])
+    while len(x):
+        low = np.minimum(least[x], least[y])
+        before = least.copy()
+        np.minimum.at(least, x, low)
+        np.minimum.at(least, y, low)
+        least = least[least]
+        if (before == least).all():
+            break
+    return least
+
+
+def shared_shingles(sets: list[np.ndarray]) -> np.ndarray:
+    """The size of every intersection of two ``sets``, as a matrix."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    twice = count[column] > 1
+    owner, column = owner[twice], (np.cumsum(count > 1) - 1)[column[twice]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    out = np.zeros((len(sets), len(sets)), np.float32)
+    for at in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+        a, b = np.searchsorted(column, [at, at + COLUMNS])
+        has = np.zeros((len(sets), COLUMNS), np.float32)
+        has[owner[a:b], column[a:b] - at] = 1
+        out += has @ has.T
+    return out
+
+
+def _linked(blocks: DataFrame, percent: int, exact: bool) -> DataFrame:
+    """Links ``(a, b)`` that connect what similar items of :func:`_blocks` connect: similar
+    by their signatures, or also by their ``shingles`` if ``exact``.
+
+    Pairs are not listed. Within a block every item is linked to the least that it reaches;
+    two blocks add only links between groups that neither of them has connected.
+    """
+    def links(i: int, j: int, m: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
+        block, item, root, n = (m.field(c).to_numpy() for c in ("block", "item", "root", "n"))
+        x, y = np.triu_indices(len(item), 1)
+        on = (root[x] != root[y]) & (100 * np.minimum(n[x], n[y]) >= percent * np.maximum(n[x], n[y]))
+        x, y = x[on], y[on]
+        rows = _rows(m.field("signature"))
+        keep = plausible(rows, rows, x, y, percent)
+        x, y = x[keep], y[keep]
+        if exact and len(x):
+            some, place = np.unique(np.concatenate([x, y]), return_inverse=True)
+            shingles = m.field("shingles")
+            shared = shared_shingles([shingles[k].values.to_numpy() for k in some.tolist()])[place[:len(x)], place[len(x):]].astype(np.int64)
+            keep = 100 * shared >= percent * (n[x] + n[y] - shared)
+            x, y = x[keep], y[keep]
+        every = components(len(item), x, y, root)
+        inside = block[x] == block[y]
+        known = components(len(item), x[inside], y[inside], root) if i != j else components(len(item), x[:0], y[:0], root)
+        new = np.flatnonzero((known == np.arange(len(item))) & (every != known))
+        return item[new], item[every[new]]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            for i, j, row in zip(batch["i"].to_pylist(), batch["j"].to_pylist(), batch["m"]):
-                m = row.values
-                block, item, root, n = (m.field(c).to_numpy() for c in ("block", "item", "root", "n"))
-                sides = np.flatnonzero(block == i), np.flatnonzero(block == j)
-                x, y = (s.ravel() for s in np.meshgrid(*sides, indexing="ij"))
-                on = (root[x] != root[y]) & (100 * np.minimum(n[x], n[y]) >= percent * np.maximum(n[x], n[y])) & ((item[x] < item[y]) | (i != j))
-                x, y = x[on], y[on]
-                if len(x):
-                    rows = _rows(m.field("signature"))
-                    keep = plausible(rows, rows, x, y, percent)
-                    found.append((item[x[keep]], item[y[keep]]))
-            a, b = (np.concatenate([f[k] for f in found]) if found else np.zeros(0, np.int64) for k in (0, 1))
-            yield pa.RecordBatch.from_arrays([pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b))], ["a", "b"])
-
-    return met.mapInArrow(run, "a long, b long").distinct()
+            found = [links(i, j, m.values) for i, j, m in zip(batch["i"].to_pylist(), batch["j"].to_pylist(), batch["m"])]
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([f[k] for f in found]) if found else [], pa.int64()) for k in (0, 1)], ["a", "b"])
 
+    return reliable_checkpoint(blocks.mapInArrow(run, "a long, b long"))
 
-def _confirm(pairs: DataFrame, items: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """The ``pairs (a, b)`` whose full shingle sets are similar enough."""
+
+def _shingles(wanted: DataFrame, items: DataFrame, docs: DataFrame) -> DataFrame:
+    """``(item, shingles)`` of the ``wanted (item)``, taken from the texts again."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
             sets = pa.array([s.view(np.int64) for s in shingle_sets(batch["text"])], pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([batch["item"], sets], ["item", "shingles"])
 
-    pairs = reliable_checkpoint(pairs)
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("item")).distinct().join(items.select("item", "text_key"), "item")
-    wanted = reliable_checkpoint(wanted)
+    wanted = reliable_checkpoint(wanted.distinct().join(items.select("item", "text_key"), "item"))
     texts = docs.select(F.md5("text").alias("text_key"), "text").join(broadcast_if_small(wanted), "text_key").dropDuplicates(["item"])
-    sets = reliable_checkpoint(texts.select("item", "text").mapInArrow(run, "item long, shingles array<long>"))
+    return reliable_checkpoint(texts.select("item", "text").mapInArrow(run, "item long, shingles array<long>"))
+
+
+def _confirm(pairs: DataFrame, items: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs (a, b)`` whose full shingle sets are similar enough."""
+    pairs = reliable_checkpoint(pairs)
+    sets = _shingles(pairs.select(F.explode(F.array("a", "b")).alias("item")), items, docs)
     side = lambda c: sets.select(F.col("item").alias(c), F.col("shingles").alias(f"s{c}"))
     shared = F.size(F.array_intersect("sa", "sb")).cast("long")
     both = F.size("sa") + F.size("sb") - F.col("shared")
@@ -198,17 +254,31 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     buckets = reliable_checkpoint(banded.groupBy("key").agg(F.min("item").alias("least"), F.count("*").alias("size")).where("size > 1"))
     members = reliable_checkpoint(banded.join(buckets, "key"))
     firsts = members.where("item != least").groupBy(F.col("item").alias("a")).agg(F.min("least").alias("b"))
-    links = _confirm(_plausible_pairs(firsts, items, percent), items, docs, percent)
+    tried = reliable_checkpoint(_plausible_pairs(firsts, items, percent))
+    links = _confirm(tried, items, docs, percent)
 
     def rooted(links: DataFrame) -> DataFrame:
+        """Items with the ``root`` that ``links`` connect them to."""
         return reliable_checkpoint(items.join(connected_components(links), F.col("item") == F.col("node"), "left").select(
             "item", "same", "first", "n", "signature", F.coalesce("root", "item").alias("root")))
 
-    groups = rooted(links)
-    placed = members.select("item", "key", "size").join(groups.select("item", "root"), "item")
+    # Clusters hold what signatures connect. Buckets within one cluster need no further look.
+    clusters = rooted(tried)
+    placed = reliable_checkpoint(members.select("item", "key", "size").join(clusters.select("item", "root"), "item"))
     apart = reliable_checkpoint(placed.groupBy("key").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a != b").select("key"))
-    rest = members.select("item", "key", "size").join(apart, "key").join(groups.select("item", "root", "n", "signature"), "item")
-    more = _confirm(_block_pairs(rest, percent), items, docs, percent)
+    rest = placed.join(apart, "key").join(items.select("item", "n", "signature"), "item")
+    near = _linked(_blocks(rest, "key", F.ceil(F.col("size") / BLOCK), ["item", "root", "n", "signature"]), percent, exact=False)
+
+    # Groups hold what shingle sets connect. Only clusters of several groups are compared by their sets.
+    groups = rooted(links)
+    cluster = connected_components(tried.union(near)).select(F.col("node").alias("item"), F.col("root").alias("cluster"))
+    close = reliable_checkpoint(groups.select("item", "root", "n", "signature").join(cluster, "item"))
+    sizes = reliable_checkpoint(close.groupBy("cluster").agg(F.count("*").alias("size"), F.sum("n").alias("total"), F.min("root").alias("a"), F.max("root").alias("b"))
+                                .where("a != b").drop("a", "b"))
+    several = reliable_checkpoint(close.join(sizes, "cluster"))
+    count = F.greatest(F.ceil(F.col("size") / BLOCK), F.ceil(F.col("total") / SHINGLES))
+    sets = _shingles(several.select("item"), items, docs)
+    more = _linked(_blocks(several.join(sets, "item"), "cluster", count, ["item", "root", "n", "signature", "shingles"]), percent, exact=True)
     if not more.isEmpty():
         groups = rooted(links.union(more))
 
