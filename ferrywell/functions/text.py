@@ -3,7 +3,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Characters that Python's str.isspace() accepts: ASCII controls 9-13 and 28-31,
@@ -47,6 +47,14 @@ JSON_WS = " \t\n\r"
 
 
 _END = "~end~"
+# JSON as its standard has it, with texts of any length. Spark's own defaults accept more and stop at shorter texts.
+_JSON_OPTIONS = {"maxStringLen": str(2**31 - 1), "maxNumLen": str(2**31 - 1), "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+VARIANT_MAX_BYTES = 128 << 20  # what one VARIANT value can hold
+
+
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Accept objects that repeat a key, which JSON permits; the last one counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def closed_json(value: Column) -> Column:
@@ -55,7 +63,7 @@ def closed_json(value: Column) -> Column:
     Spark's parser stops after the first complete value. Inside an array it has to
     read on, so text after a document either breaks the array or comes before the mark.
     """
-    return F.try_parse_json(F.concat(F.lit("["), value, F.lit(f',"{_END}"]')))
+    return F.from_json(F.concat(F.lit("["), value, F.lit(f',"{_END}"]')), "variant", _JSON_OPTIONS)
 
 
 def json_document(closed: Column) -> Column:
@@ -66,7 +74,9 @@ def json_document(closed: Column) -> Column:
 
 
 def json_shape(value: Column, parsed: Column) -> Column:
-    """'malformed' for text that is not one JSON document, 'not_object' for JSON that
-    is not an object (null included), else null. ``parsed`` is the document."""
+    """'malformed' for text that is not one JSON document, 'too_large' for one that no
+    VARIANT holds, 'not_object' for JSON that is not an object (null included), else null.
+    ``parsed`` is the document."""
     first = F.left(F.ltrim(value, F.lit(JSON_WS)), F.lit(1))
-    return F.when(parsed.isNull(), F.lit("malformed")).when(first != "{", F.lit("not_object"))
+    unread = F.when(F.octet_length(value) >= VARIANT_MAX_BYTES, F.lit("too_large")).otherwise(F.lit("malformed"))
+    return F.when(parsed.isNull(), unread).when(first != "{", F.lit("not_object"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ferrywell.functions.mime import get_string, present
 from ferrywell.functions.names import file_name, suffix, title
-from ferrywell.functions.text import closed_json, is_blank, json_document, json_shape, py_strip
+from ferrywell.functions.text import allow_repeated_keys, closed_json, is_blank, json_document, json_shape, py_strip
 from ferrywell.operators.mailstore import row_key
 from ferrywell.operators.numbering import number_rows
 from ferrywell.session import with_one_row
@@ -51,6 +51,7 @@ def parse_transcripts(scanned: DataFrame) -> DataFrame:
     An explicitly null ``usage``, ``_meta`` or ``input_token_details`` is
     treated as absent. ``response`` is kept for the run's audit column.
     """
+    allow_repeated_keys(scanned.sparkSession)
     text = F.try_variant_get(F.col("v"), "$.text", "variant")
     text_ok = (F.schema_of_variant(text) == "STRING") & ~is_blank(F.try_variant_get(text, "$", "string"))
     documents = scanned.withColumn("closed", closed_json(F.col("response"))).withColumn("v", json_document(F.col("closed"))).drop("closed")

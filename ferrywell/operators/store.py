@@ -60,10 +60,10 @@ class BatchStore:
         return df.join(newest, list(keys)).where(F.col("batch_id") == F.col("_newest")).drop(
             "_newest", "batch_id")
 
-    def write(self, name: str, df: DataFrame, batch_id: int) -> None:
+    def write(self, name: str, df: DataFrame, batch_id: int, partition_by: Sequence[str] = ()) -> None:
         """Replace the ``batch_id`` partition of table ``name`` with ``df``, which may
-        be empty."""
-        df.write.mode("overwrite").parquet(f"{self.path(name)}/batch_id={int(batch_id)}")
+        be empty, in folders by ``partition_by``."""
+        df.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{self.path(name)}/batch_id={int(batch_id)}")
 
     def batches(self, name: str) -> list[int]:
         """Ids of the batches already written to a table (a small list)."""

@@ -15,6 +15,9 @@ from ferrywell.operators import journal as J
 from ferrywell.operators import mail as M
 from ferrywell.operators import mailstore as S
 from ferrywell.operators import reports as R
+from ferrywell.operators import wordindex as W
+from ferrywell.operators.archive import MailArchive
+from ferrywell.operators.store import BatchStore
 from ferrywell.plans.mailjob import STORED_MESSAGE_COLUMNS, ingest_mail_batch
 from ferrywell.session import scratch_folder
 from ferrywell.sources import mail as mail_source
@@ -295,6 +298,35 @@ def reject_counts(spark: SparkSession, root: str) -> DataFrame:
             .agg(F.count_distinct("item").alias("rejects")))
 
 
+ARCHIVE_BEFORE = "2025-03-01T00:00:00Z"
+SEARCHES = ("nightly report", "job failed", "Monitor")
+
+
+def archive_messages(spark: SparkSession, root: str, cutoff: str = ARCHIVE_BEFORE) -> DataFrame:
+    """Move the mail before ``cutoff`` out of the live tables into a monthly archive, and
+    list what the archive holds."""
+    archive = MailArchive(spark, scratch_folder(spark, "mail-archive"))
+    archive.take_over(_ingest(spark, root).tables)
+    archive.move(_as_of(cutoff))
+    return archive.summary()
+
+
+def _index(spark: SparkSession, root: str) -> BatchStore:
+    store = BatchStore(spark, scratch_folder(spark, "word-index"))
+    W.index_batch(store, _run_job(spark, root, relabel=False).messages, 0)
+    return store
+
+
+def index_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Which words every stored message has, and how often in its subject and body."""
+    return W.indexed_words(_index(spark, root))
+
+
+def search_messages(spark: SparkSession, root: str, searches=SEARCHES) -> DataFrame:
+    """The stored messages that match each search, the most relevant first."""
+    return W.search_index(_index(spark, root), searches)
+
+
 # Reference SQL (DuckDB dialect, input tables as views under their own
 # names) stating what the queries above return, for tests. MAIL_TABLES_SQL
 # builds the stored tables from the raw lines as named common table

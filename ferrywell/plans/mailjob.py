@@ -57,8 +57,9 @@ def ingest_mail_batch(spark: SparkSession, lines: DataFrame, store_root: str, ba
                       label_names: DataFrame | None = None,
                       add_labels: Sequence[str] = ("Processed",),
                       remove_labels: Sequence[str] = ("INBOX",),
-                      relabel_saved: bool = True) -> MailBatchResult:
-    """Ingest one batch of export lines into the tables under ``store_root``."""
+                      relabel_saved: bool = True, archived: DataFrame | None = None) -> MailBatchResult:
+    """Ingest one batch of export lines into the tables under ``store_root``. Messages that
+    are already ``archived (message_id)`` are refused like stored ones."""
     store = BatchStore(spark, store_root)
     before = load_tables(store, before=batch_id)
 
@@ -66,7 +67,8 @@ def ingest_mail_batch(spark: SparkSession, lines: DataFrame, store_root: str, ba
     line_rejects = scan_mail(lines).where(F.col("reason").isNotNull()).select(
         F.lit("mail_line").alias("source"),
         F.concat_ws(":", "path", F.col("line_no").cast("string")).alias("item"), "reason")
-    result = S.ingest_messages(before, flat, label_names)
+    fresh = flat if archived is None else flat.join(archived.select("message_id"), "message_id", "left_anti")
+    result = S.ingest_messages(before, fresh, label_names)
     message_rejects = result.rejects.select(
         F.lit("message").alias("source"), F.col("message_id").alias("item"),
         F.explode("reasons").alias("reason"))

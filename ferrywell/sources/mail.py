@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferrywell.functions.mime import present
-from ferrywell.functions.text import closed_json, is_blank, json_document, json_shape
+from ferrywell.functions.text import allow_repeated_keys, closed_json, is_blank, json_document, json_shape
 from ferrywell.sources.tables import read_lines
 
 LINE_COLUMNS = ["path", "line_no", "exported_at", "value"]
@@ -31,6 +31,7 @@ def _line_reason(value: Column, v: Column) -> Column:
 def parse_mail_lines(lines: DataFrame) -> DataFrame:
     """Every input line with its parsed VARIANT ``v`` and its reject ``reason``
     (null when accepted). No shuffle: copies of a line stay in place."""
+    allow_repeated_keys(lines.sparkSession)
     return (
         lines.select(*LINE_COLUMNS)
         .withColumn("closed", closed_json(F.col("value")))

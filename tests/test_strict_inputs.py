@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ferrywell.functions.text import base64url_decode
 from ferrywell.functions.times import epoch_to_timestamp
 from ferrywell.operators.extract import docx_paragraphs, pdf_pages
+from ferrywell.operators import journal as J
 from ferrywell.operators.mail import check_constraints, flat_messages
 from ferrywell.sources.mail import scan_mail
 
@@ -56,3 +57,15 @@ def test_damaged_word_file():
 def test_deflated_pdf_text():
     page = zlib.compress(b"BT (Hello) Tj (\\041) Tj ET")
     assert pdf_pages(b"%PDF-1.4\n<</Filter /FlateDecode>>\nstream\n" + page + b"\nendstream\nstream\n\x78broken\nendstream") == ["Hello!"]
+
+
+def test_long_texts_and_repeated_keys_are_valid_json(spark):
+    """Made-up lines: one text of 24 MB, and a key that occurs twice."""
+    long = "x" * 24_000_000
+    values = ['{"id":"a","snippet":"' + long + '"}', '{"id":"b","k":1,"k":2}', "{'id':'c'}", '{"id":"d","k":NaN}']
+    lines = spark.createDataFrame([("f", i, None, v) for i, v in enumerate(values)], "path string, line_no long, exported_at timestamp, value string")
+    assert [(r.message_id, r.reason) for r in scan_mail(lines).orderBy("line_no").collect()] == [
+        ("a", None), ("b", None), (None, "malformed"), (None, "malformed")]
+    responses = ['{"text":"' + long + '"}', '{"text":"first","text":"second"}']
+    parsed = J.parse_transcripts(spark.createDataFrame([(str(i), v) for i, v in enumerate(responses)], "path string, response string"))
+    assert [(r.reason, len(r.text), r.text[:6]) for r in parsed.orderBy("path").collect()] == [(None, 24_000_000, "xxxxxx"), (None, 6, "second")]
