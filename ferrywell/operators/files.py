@@ -174,24 +174,21 @@ def path_titles(paths: DataFrame) -> DataFrame:
 def land_files(plan: DataFrame, content: DataFrame, out_path: str, batch_id: int) -> DataFrame:
     """Store the content of each 'land' row at its landing path.
 
-    ``content`` is (file_id, content) as fetched. Rows already landed are
-    skipped and count as success; empty or missing content fails and is not
-    stored. Stored files go to ``out_path`` partitioned by batch, replacing
-    that batch on a replay. Returns one status per plan row.
+    ``content`` is (file_id, content) as fetched, once per file. Rows already landed are
+    skipped and count as success; empty or missing content fails and is not stored. Stored
+    files go to ``out_path`` partitioned by batch, replacing that batch on a replay. Returns
+    one status per plan row; the bytes move only once, to where they are stored.
     """
-    joined = plan.join(content.select("file_id", "content"), "file_id", "left")
-    status = (F.when(F.col("action") == "skip", F.lit("skipped"))
-              .when(F.col("content").isNull(), F.lit("not_fetched"))
-              .when(F.length("content") == 0, F.lit("empty"))
-              .otherwise(F.lit("landed")))
-    result = joined.withColumn("status", status)
-    (result.where(F.col("status") == "landed")
-     .select(F.col("landing_path").alias("path"), "content", F.length("content").cast("long").alias("length"),
-             F.lit(batch_id).cast("long").alias("batch_id"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
-     .parquet(out_path))
-    return result.select("kind", "seq", "file_id", "landing_path", "status",
-                         F.col("status").isin("skipped", "landed").alias("ok"))
+    wanted = plan.where(F.col("action") == "land").select("file_id", F.col("landing_path").alias("path")).distinct()
+    stored = f"{out_path.rstrip('/')}/batch_id={int(batch_id)}"
+    (content.where(F.length("content") > 0).join(wanted, "file_id")
+     .select("path", "content", F.length("content").cast("long").alias("length"))
+     .write.mode("overwrite").parquet(stored))
+    landed = plan.sparkSession.read.schema("path string").parquet(stored).select(F.col("path").alias("landing_path"), F.lit("landed").alias("_landed"))
+    fetched = content.select("file_id", F.lit("empty").alias("_fetched")).distinct()
+    status = F.when(F.col("action") == "skip", F.lit("skipped")).otherwise(F.coalesce("_landed", "_fetched", F.lit("not_fetched")))
+    return plan.join(landed, "landing_path", "left").join(fetched, "file_id", "left").withColumn("status", status).select(
+        "kind", "seq", "file_id", "landing_path", "status", F.col("status").isin("skipped", "landed").alias("ok"))
 
 
 def rows_exist(probes: DataFrame, target: DataFrame, conditions: Sequence[tuple[str, str]]) -> DataFrame:

@@ -77,6 +77,28 @@ class TranscribeOptions:
 # fails individually is given as an exception instance in the list.
 TranscriberFactory = Callable[[], Callable[[pa.RecordBatch, dict], list]]
 
+
+def with_replies(audio: DataFrame, replies: DataFrame) -> DataFrame:
+    """Audio rows (path, content) with the replies recorded for their very content:
+    ``replies`` is (content_hash, probe_text, response, error), by SHA-256 in hex."""
+    recorded = replies.select("content_hash", F.col("probe_text").alias("recorded_probe"), F.col("response").alias("recorded_response"),
+                              F.col("error").alias("recorded_error"))
+    return (audio.select("path", "content", F.sha2("content", 256).alias("content_hash"))
+            .join(broadcast_if_small(recorded), "content_hash", "left").drop("content_hash"))
+
+
+def recorded_replies() -> Callable[[pa.RecordBatch, dict], list]:
+    """A transcriber that answers from the replies of :func:`with_replies` instead of
+    calling a model, so that audio is never paid for twice. A call for the first seconds
+    gets the probe's text."""
+    def call(batch: pa.RecordBatch, settings: dict) -> list:
+        if settings.get("seconds") is not None:
+            return [LookupError("no probe recorded") if t is None else {"text": t} for t in batch["recorded_probe"].to_pylist()]
+        return [LookupError(error or "no reply recorded") if r is None else json.loads(r)
+                for r, error in zip(batch["recorded_response"].to_pylist(), batch["recorded_error"].to_pylist())]
+    return call
+
+
 def _call_model(rows: DataFrame, factory: TranscriberFactory, settings_col: str,
                 keep: tuple[str, ...] = ()) -> DataFrame:
     """One model call per row; ``settings_col`` holds a JSON object of the

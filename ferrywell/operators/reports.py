@@ -216,3 +216,22 @@ def attachment_types(status: DataFrame) -> DataFrame:
                  F.coalesce(F.sum("size_bytes"), F.lit(0)).cast("long").alias("declared_bytes"),
                  F.coalesce(F.sum("decoded_bytes"), F.lit(0)).cast("long").alias("decoded_bytes"))
             .orderBy(F.col("attachments").desc(), F.col("mime_type").asc_nulls_last()))
+
+
+def diary_by_day(entries: DataFrame, listing: DataFrame, landed: DataFrame) -> DataFrame:
+    """One row per UTC day: how many ``entries`` (path, file_id, title, text), their titles,
+    and their texts with an empty line between two, in order of time and path.
+
+    An entry belongs to the time at which its drive file was created, or else at which its
+    landed file was modified. The same text of the same drive file counts once, under its
+    smallest path, so landing a file again adds nothing.
+    """
+    created = listing.groupBy(F.col("id").alias("file_id")).agg(F.min("createdTime").alias("created"))
+    of_drive = entries.where("file_id is not null").groupBy("file_id", "text").agg(F.min(F.struct("path", "title")).alias("e")).select(
+        "e.path", "e.title", "text", "file_id")
+    once = of_drive.union(entries.where("file_id is null").select("path", "title", "text", "file_id"))
+    timed = (once.join(created, "file_id", "left").join(landed.select("path", "modificationTime"), "path", "left")
+             .select(F.coalesce("created", "modificationTime").alias("time"), "path", "title", "text"))
+    day = F.array_sort(F.collect_list(F.struct("time", "path", "title", "text")))
+    return timed.groupBy(utc_date(F.col("time")).alias("day")).agg(day.alias("d")).select(
+        "day", F.size("d").cast("long").alias("entries"), F.col("d.title").alias("titles"), F.array_join("d.text", "\n\n").alias("text"))

@@ -80,15 +80,14 @@ def plan_source_deletes(spark: SparkSession, root: str, delete_audio: bool = Fal
     return FO.plan_source_deletes(_plan(spark, root), delete_audio, delete_text)
 
 
+def drive_content(spark: SparkSession, root: str) -> DataFrame:
+    """What the drive returned for each file id, once."""
+    return read_table(spark, root, "drive_content").select("file_id", "content").dropDuplicates(["file_id"])
+
+
 def land_files(spark: SparkSession, root: str) -> DataFrame:
-    """Land every 'land' row whose bytes were fetched before under another
-    sequence folder (the same drive file id), into a fresh landing store."""
-    landed = _landed(spark, root)
-    ids = FO.source_file_ids(landed.select("path")).where(F.col("file_id").isNotNull())
-    fetched = (landed.select("path", "content").join(ids, "path")
-               .groupBy("file_id").agg(F.min_by("content", "path").alias("content")))
-    out = scratch_folder(spark, "landing")
-    return FO.land_files(_plan(spark, root), fetched, out, batch_id=0)
+    """Land what the drive returned for every 'land' row, into a fresh landing store."""
+    return FO.land_files(_plan(spark, root), drive_content(spark, root), scratch_folder(spark, "landing"), batch_id=0)
 
 
 def source_file_ids(spark: SparkSession, root: str) -> DataFrame:

@@ -20,6 +20,7 @@ from ferrywell.operators import reports as R
 from ferrywell.operators.store import BatchStore
 from ferrywell.session import reliable_checkpoint, scratch_folder
 from ferrywell.sources import files as FS
+from ferrywell.sources import sinks
 from ferrywell.sources.tables import read_table
 
 AS_OF = "2025-04-01T00:00:00Z"
@@ -211,6 +212,99 @@ def files_to_journal(spark: SparkSession, root: str) -> DataFrame:
                                   accepted_responses(_t(spark, root, "transcripts")), store, batch_id=0).entries
 
 
+LANDED = "path string, content binary, length bigint"
+
+
+def drive_to_journal_batch(spark: SparkSession, listed: DataFrame, content: DataFrame, landed: DataFrame, known: DataFrame,
+                           replies: DataFrame, lexicon: DataFrame, store_root: str, batch_id: int, as_of: str = AS_OF) -> DataFrame:
+    """The whole run for drive files, over three stores: what the drive holds is landed,
+    every new landed file becomes text, and the journal tables are written.
+
+    Landed content goes to the table ``landed`` below ``store_root``, beside the journal.
+    Audio takes the reply recorded for its content. A file that fails gives one error row
+    and stops nothing; later runs try it again. source_files are written last, so a run that
+    stopped is completed by repeating it, and a run without news adds nothing.
+    Returns the entries in the journal.
+    """
+    store = BatchStore(spark, store_root)
+    earlier = store.rows("landed", LANDED, before=batch_id).select("path", "content")
+    plan = reliable_checkpoint(FO.drive_to_landing(listed, landed.select("path").union(earlier.select("path"))))
+    FO.land_files(plan, content, store.path("landed"), batch_id)
+
+    # A landing path in both stores counts once.
+    fetched = store.rows("landed", LANDED, before=batch_id + 1).select("path", "content").join(landed.select("path"), "path", "left_anti")
+    seen = known.select("path").union(store.rows("source_files", SOURCES, before=batch_id).select("path"))
+    files = FO.unprocessed_files(FS.scan_files(landed.select("path", "content").union(fetched)), seen)
+
+    documents = reliable_checkpoint(X.extract_text(files.where(F.col("kind") == "text")))
+    audio = I.with_replies(files.where(F.col("kind") == "audio"), replies)
+    heard = reliable_checkpoint(I.transcribe_files(audio, I.recorded_replies, lexicon).select(
+        "path", F.col("response_json").alias("response"), "error"))
+    parsed = reliable_checkpoint(J.parse_transcripts(heard.where(F.col("error").isNull()).drop("error")))
+    errors = (heard.where(F.col("error").isNotNull()).select("path", "error")
+              .union(parsed.where(F.col("reason").isNotNull()).select("path", F.col("reason").alias("error")))
+              .union(documents.where(F.col("error").isNotNull()).select("path", "error")))
+    reported = store.rows("errors", ERRORS, before=batch_id).select("path", "error")
+    _write_journal(store, batch_id, [J.transcript_journal(parsed.where(F.col("reason").isNull())), J.document_journal(J.document_rows(documents))],
+                   known, errors.join(reported, ["path", "error"], "left_anti"), as_of)
+    return stored_entries(spark, store_root)
+
+
+def _drive_run(spark: SparkSession, root: str, known: DataFrame) -> DataFrame:
+    listed = FS.scan_listing(_t(spark, root, "drive_listing"), _t(spark, root, "drive_folders"))
+    content = _t(spark, root, "drive_content").select("file_id", "content").dropDuplicates(["file_id"])
+    return drive_to_journal_batch(spark, listed, content, _t(spark, root, "landed_files"), known, _t(spark, root, "speech_replies"),
+                                  I.load_lexicon(_t(spark, root, "lexicon")), scratch_folder(spark, "drive-journal"), 0)
+
+
+def _with_file_ids(entries: DataFrame) -> DataFrame:
+    """Entries with the drive file id in their landing path, if any."""
+    return entries.join(FO.source_file_ids(entries.select("path")).select("path", "file_id"), "path")
+
+
+def drive_to_journal(spark: SparkSession, root: str) -> DataFrame:
+    """Everything on the drive and on the landing disk that is new, as journal entries."""
+    return _with_file_ids(_drive_run(spark, root, _t(spark, root, "known_sources"))).select(
+        "path", "file_id", "kind", "title", "text", "model")
+
+
+def diary_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """The whole diary in order, one text per UTC day on which something was recorded or
+    written. Files that earlier runs processed are in it too."""
+    known = _t(spark, root, "known_sources")
+    return R.diary_by_day(_with_file_ids(_drive_run(spark, root, known.limit(0))), _t(spark, root, "drive_listing"), _t(spark, root, "landed_files"))
+
+
+ROUTED = I.TranscribeOptions(language_routing=True)
+
+
+def _recorded_audio(spark: SparkSession, root: str) -> DataFrame:
+    return I.with_replies(FS.scan_files(_t(spark, root, "landed_files")).where(F.col("kind") == "audio"), _t(spark, root, "speech_replies"))
+
+
+def route_language(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every landed audio file, from what its short probe said."""
+    return I.route_language(_recorded_audio(spark, root), I.recorded_replies, I.load_lexicon(_t(spark, root, "lexicon")), ROUTED).select(
+        "path", "routed_language", "probe_error")
+
+
+def transcribe_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed audio file's reply with its run metadata, or the error of its call."""
+    return I.transcribe_files(_recorded_audio(spark, root), I.recorded_replies, I.load_lexicon(_t(spark, root, "lexicon")), ROUTED)
+
+
+def write_transcripts(spark: SparkSession, root: str) -> DataFrame:
+    """Batch mode: the audio that manifests list is transcribed, once per file, and every
+    manifest line's result is written as one JSON line."""
+    requests = J.validate_audio(J.scan_manifest(_t(spark, root, "manifests")), _t(spark, root, "landed_files"))
+    valid = requests.where(F.col("status") == "valid").select(F.col("file_path").alias("path")).distinct()
+    done = I.transcribe_files(_recorded_audio(spark, root).join(valid, "path", "left_semi"), I.recorded_replies, I.load_lexicon(_t(spark, root, "lexicon")), ROUTED)
+    results = requests.join(done.withColumnRenamed("path", "file_path"), "file_path", "left").select(
+        F.col("file_path").alias("file"), "response_json", F.when(F.col("status") != "valid", F.col("status")).otherwise(F.col("error")).alias("error"))
+    folder = sinks.write_transcripts(results, scratch_folder(spark, "transcripts-out"), batch_id="0", run_stamp="20250401T000000Z")
+    return spark.read.text(folder).select(F.col("value").alias("line"))
+
+
 def scan_manifest(spark: SparkSession, root: str) -> DataFrame:
     return J.scan_manifest(_t(spark, root, "manifests"))
 
