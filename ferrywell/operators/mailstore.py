@@ -263,11 +263,10 @@ def relabel(saved: DataFrame, add_ids: Sequence[str], remove_ids: Sequence[str])
 
 
 def update_status(messages: DataFrame, updates: DataFrame, as_of: Column) -> tuple[DataFrame, DataFrame]:
-    """Set ``saved_to_db`` from ``updates`` (message_id, saved_to_db), refresh
-    ``updated_at`` on the rows touched, and return (new messages, update ids
-    that matched no row)."""
-    u = updates.select("message_id", F.col("saved_to_db").alias("u_saved"),
-                       F.lit(True).alias("u_hit")).dropDuplicates(["message_id"])
+    """Set ``saved_to_db`` from ``updates`` (update_no, message_id, saved_to_db), where the
+    greatest update_no per id wins, refresh ``updated_at`` on the rows touched, and return
+    (new messages, update ids that matched no row)."""
+    u = updates.groupBy("message_id").agg(F.max_by("saved_to_db", "update_no").alias("u_saved"), F.lit(True).alias("u_hit"))
     joined = messages.join(u, "message_id", "left")
     hit = F.coalesce(F.col("u_hit"), F.lit(False))
     cols = []

@@ -26,7 +26,7 @@ from ferrywell.sources.tables import read_table
 AS_OF = "2025-04-01T00:00:00Z"
 ENTRY_COLUMNS = ["path", "kind", "title", "text", "model"]
 ENTRIES = "entry_id string, path string, title string, text string, mood string, tags array<string>"
-RUNS = ("entry_id string, run_id string, source_file string, model string, routed_language string, "
+RUNS = ("entry_id string, run_id string, path string, source_file string, model string, routed_language string, "
         "logprobs_present boolean, response_json string")
 USAGE = "run_id string, input_tokens int, output_tokens int, total_tokens int"
 SOURCES = "path string, source_id bigint, created_at timestamp"

@@ -190,19 +190,15 @@ def cascade_delete(spark: SparkSession, root: str, thread_ids=(AUTOMATED_THREAD,
     return b.join(a, "table_name").select("table_name", "rows_before", "rows_after")
 
 
-def update_status(spark: SparkSession, root: str) -> DataFrame:
-    """Mark the messages of the automated thread as not saved, and also ask for
-    the ids that were refused, which match no stored row."""
-    result = _ingest(spark, root)
-    msgs = result.tables.messages
-    updates = (msgs.where(F.col("thread_id") == AUTOMATED_THREAD).select("message_id")
-               .unionByName(result.rejects.select("message_id"))
-               .withColumn("saved_to_db", F.lit(False)))
-    new, missing = S.update_status(msgs, updates, _as_of("2025-04-01T00:00:00Z"))
-    return (updates.select("message_id").distinct()
-            .join(new.select("message_id", "saved_to_db", "updated_at"), "message_id", "left")
-            .join(missing.withColumn("unmatched", F.lit(True)), "message_id", "left")
-            .select("message_id", F.col("unmatched").isNull().alias("matched"), "saved_to_db", "updated_at"))
+def update_status(spark: SparkSession, root: str, as_of: str = "2025-04-01T00:00:00Z") -> DataFrame:
+    """Apply the requests in ``status_updates`` to the stored messages, the last one per id,
+    and write the new messages table. Lists what became of each id asked for."""
+    updates, out = read_table(spark, root, "status_updates"), scratch_folder(spark, "updated-messages")
+    new, missing = S.update_status(_ingest(spark, root).tables.messages, updates, _as_of(as_of))
+    new.write.parquet(out)
+    touched = spark.read.parquet(out).select("message_id", "saved_to_db", "updated_at").join(updates.select("message_id").distinct(), "message_id")
+    return touched.select("message_id", F.lit(True).alias("matched"), "saved_to_db", "updated_at").unionByName(
+        missing.select("message_id", F.lit(False).alias("matched")), allowMissingColumns=True)
 
 
 def _run_job(spark: SparkSession, root: str, relabel: bool):
@@ -246,7 +242,7 @@ def _downloaded(spark: SparkSession, root: str) -> DataFrame:
     take part in the naming; the bytes are decoded again at the write."""
     accepted = M.check_constraints(_flat(spark, root)).where(F.col("accepted"))
     parts = M.message_attachments(accepted)
-    status = A.attachment_status(parts, _attachment_data(spark, root), with_bytes=False).where(
+    status = A.attachment_status(parts, _attachment_data(spark, root)).where(
         F.col("status") == "downloaded")
     named = status.withColumn("folder", utc_date(F.col("fetched_at"))).withColumn(
         "safe", A.safe_mail_name(F.col("filename")))

@@ -46,7 +46,7 @@ def test_labels_resolve_by_exact_name(spark):
 
 def test_status_updates(spark):
     messages = spark.createDataFrame([("m1", True, NOON), ("m2", True, NOON)], "message_id string, saved_to_db boolean, updated_at timestamp")
-    updates = spark.createDataFrame([("m1", False), ("gone", True)], "message_id string, saved_to_db boolean")
+    updates = spark.createDataFrame([(2, "m1", False), (3, "gone", True), (1, "m1", True)], "update_no long, message_id string, saved_to_db boolean")
     later = NOON + dt.timedelta(days=1)
     new, missing = S.update_status(messages, updates, F.lit(later))
     assert sorted(map(tuple, new.collect())) == [("m1", False, later), ("m2", True, NOON)]
