@@ -15,17 +15,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     Alternates two steps until the links no longer change: every node hands the
     smallest node it knows to its larger neighbours, then to its smaller ones.
     What is left is one star per component. Neighbourhoods are reduced to their
-    minimum before they are joined, so a node with very many links is never
-    gathered in one task, and each pass is checkpointed.
+    minimum, and that is stored before it is joined: adaptive execution can then
+    split the links of a node that has very many.
     """
     stars = reliable_checkpoint(_downward(links))
     state = _digest(stars)
     while state[0]:
         both = stars.union(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.min("b").alias("m"))
+        least = reliable_checkpoint(both.groupBy("a").agg(F.min("b").alias("m")))
         larger = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.least("a", "m").alias("b"))
-        larger = larger.distinct()
-        least = larger.groupBy("a").agg(F.min("b").alias("m"))
+        larger = reliable_checkpoint(larger.distinct())
+        least = reliable_checkpoint(larger.groupBy("a").agg(F.min("b").alias("m")))
         smaller = (larger.join(least, "a").where("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))
                    .union(least.select("a", F.col("m").alias("b"))))
         stars = reliable_checkpoint(smaller.distinct())

@@ -128,7 +128,7 @@ def is_contaminated(n_hit: Column, n_words: Column) -> Column:
 def judge_contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
     """One row per row of ``docs``. Null and empty texts have no words and are clean;
     equal texts share their result; items without words match nothing."""
-    hits = contamination(docs, items)
+    hits = reliable_checkpoint(contamination(docs, items))  # stored, so that the join can split a very common text
     joined = docs.select("doc_id", F.md5("text").alias("key"), _count_words(F.col("text")).alias("n_words")).join(hits, "key", "left")
     n_hit, ids = F.coalesce("n_hit", F.lit(0).cast("long")), F.coalesce("item_ids", F.array().cast("array<string>"))
     return joined.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size(ids).cast("long").alias("n_items"),

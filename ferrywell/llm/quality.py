@@ -129,8 +129,9 @@ def sketch(counted: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
 
 
 def limits(sketches: DataFrame, rules: tuple[Rule, ...] = RULES, least: int = 200) -> DataFrame:
-    """One row per language and source with each rule's limit. A group with fewer
-    than ``least`` texts uses the merged sketch of its language."""
+    """One row per language and source with each rule's limit: that of the group's own
+    sketch, blended with that of its language's merged one. A group of ``least`` texts
+    counts as much as its language, a larger one more, so no single text tips the scale."""
     def quartiles(keys: list[str]) -> DataFrame:
         merged = sketches.groupBy(*keys, "measure", "bin").agg(F.sum("n").alias("n"))
         group = Window.partitionBy(*keys, "measure")
@@ -146,7 +147,7 @@ def limits(sketches: DataFrame, rules: tuple[Rule, ...] = RULES, least: int = 20
     wide = quartiles(["lang"]).select(F.col("lang").alias("_lang"), *[F.col(r.limit).alias(f"_{r.limit}") for r in rules])
     return own.join(wide, F.col("lang").eqNullSafe(F.col("_lang"))).select(
         F.col("lang").alias("_lang"), F.col("source").alias("_source"),
-        *[F.when(F.col("total") >= least, F.col(r.limit)).otherwise(F.col(f"_{r.limit}")).alias(f"_{r.limit}") for r in rules])
+        *[((F.col("total") * F.col(r.limit) + least * F.col(f"_{r.limit}")) / (F.col("total") + least)).alias(f"_{r.limit}") for r in rules])
 
 
 def judge(counted: DataFrame, group_limits: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:

@@ -103,9 +103,10 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
     keyed = docs.select("doc_id", F.md5("text").alias("key"), "text")
     found = link_parts(reliable_checkpoint(find_parts(keyed.select("key", "text"))))
     shown = F.concat_ws(":", "kind", F.col("start").cast("string"), F.col("end").cast("string"))
-    lists = found.groupBy("key").agg(
+    # Stored, so that the join can split a very common text.
+    lists = reliable_checkpoint(found.groupBy("key").agg(
         F.array_sort(F.collect_list(F.struct("start", "rank", "weak", shown.alias("span")))).alias("all"),
-        *[F.count(F.when(F.col("kind") == k.name, 1)).alias(f"n_{k.name}") for k in KINDS if not k.weak])
+        *[F.count(F.when(F.col("kind") == k.name, 1)).alias(f"n_{k.name}") for k in KINDS if not k.weak]))
     joined = keyed.select("doc_id", "key").join(lists, "key", "left")
 
     def text_list(spans: Column) -> Column:

@@ -223,8 +223,10 @@ def _with_least(prints: DataFrame, value: Column, distance: int, dense: int = 20
     roots = connected_components(link_fingerprints(first.select("fingerprint"), distance, dense))
     rooted = first.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
         "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
-    least = rooted.groupBy("root").agg(F.min("first").alias("least"))
-    groups = rooted.join(least, "root").select("fingerprint", "least")
+    # What aggregates give is stored, so that the joins can split large groups of copies.
+    rooted = reliable_checkpoint(rooted)
+    least = reliable_checkpoint(rooted.groupBy("root").agg(F.min("first").alias("least")))
+    groups = reliable_checkpoint(rooted.join(least, "root").select("fingerprint", "least"))
     return prints.join(groups, "fingerprint")
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ferrywell.session import reliable_checkpoint
 from ferrywell.sources.tables import read_table
 
 _SHORT = 8  # hex digits of the digest that are joined on
@@ -54,7 +55,8 @@ def filter_urls(pages: DataFrame, rules: DataFrame, otherwise: str = "allow") ->
     found = (expanded.withColumn("short", F.substring("own", 1, _SHORT))
              .join(listed.withColumn("short", F.substring("digest", 1, _SHORT)), "short").where("own = digest")
              .groupBy("host", "path").agg(F.max(F.struct(F.length("rule").alias("size"), "host_size", (F.col("verdict") == "block").alias("block"), "rule", "verdict")).alias("best")))
-    return sites.join(found, ["host", "path"], "left").select(
+    # Stored, so that the join can split a very common URL.
+    return sites.join(reliable_checkpoint(found), ["host", "path"], "left").select(
         "page_id", "host", "path", F.col("best.rule").alias("rule"), F.coalesce("best.verdict", F.lit(otherwise)).alias("verdict"))
 
 
