@@ -2,6 +2,11 @@
 
 Each stage takes the documents that the one before it kept. Its result is written as
 Parquet and read again, so a lost executor costs no more than a part of one stage.
+
+Null, empty and blank texts fail the quality rules; texts of any length are judged whole.
+Of repeated rows one stays. Further columns of the documents, whatever their names, come
+out as they went in; only one called ``shard`` is renamed to ``own_shard``. An empty table
+gives an empty corpus.
 """
 
 from __future__ import annotations
@@ -9,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ferrywell.llm.columns import with_other_columns
 from ferrywell.llm.decontaminate import remove_contaminated
 from ferrywell.llm.mixing import mix_sources
 from ferrywell.llm.quality import keep_good
@@ -20,28 +26,29 @@ from ferrywell.sources.tables import read_table
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules of their language and source."""
-    return keep_good(docs)
+    return with_other_columns(docs, keep_good)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest id."""
-    return keep_representatives(docs)
+    return with_other_columns(docs, keep_representatives)
 
 
 def clean_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that do not give away benchmark items."""
-    return remove_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+    items = read_table(spark, sf_dir, "benchmark")
+    return with_other_columns(docs, lambda d: remove_contaminated(d, items))
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Nine tenths of the tokens, as near to the target weights as they allow; each
     document at most once, so that no duplicates come back."""
-    return mix_sources(docs, share=0.9, epochs=1).select(*docs.columns)
+    return with_other_columns(docs, lambda d: mix_sources(d, share=0.9, epochs=1))
 
 
 def sharded_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document with its ``shard`` of eight."""
-    return docs.withColumn("shard", shard_of([F.col("doc_id")], [1.0] * 8))
+    return with_other_columns(docs, lambda d: d.withColumn("shard", shard_of([F.col("doc_id")], [1.0] * 8)), added=["shard"])
 
 
 STAGES = [("quality", good_documents), ("near duplicates", distinct_documents), ("decontamination", clean_documents),
