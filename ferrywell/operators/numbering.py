@@ -32,15 +32,13 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str,
     local = F.col("_rid") - F.shiftleft(part, _LOCAL_BITS)
     counts = fixed.groupBy(part.alias("_p")).count().collect()  # one row per partition
     sizes = {r["_p"]: r["count"] for r in counts}
-    offsets, running = {}, 0
+    offsets, running = [], 0
     for p in sorted(sizes):
-        offsets[p] = running
+        offsets.append((p, running))
         running += sizes[p]
-    if offsets:
-        start = F.create_map(*[x for p, o in offsets.items() for x in (F.lit(p), F.lit(o))])
-        numbered = fixed.withColumn(name, F.element_at(start, part) + local + 1)
-    else:
-        numbered = fixed.withColumn(name, F.lit(None).cast("long"))
+    starts = df.sparkSession.createDataFrame(offsets, "_p long, _offset long")
+    numbered = (fixed.withColumn("_p", part).join(F.broadcast(starts), "_p")
+                .withColumn(name, F.col("_offset") + local + 1).drop("_p", "_offset"))
     if group_cols:
         starts = numbered.groupBy(*group_cols).agg(F.min(name).alias("_start")).select(
             *[F.col(c).alias(f"_g{i}") for i, c in enumerate(group_cols)], "_start")
