@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ferrywell.session import reliable_checkpoint
+from ferrywell.session import reliable_checkpoint, scratch_folder
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,7 +18,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     minimum, and that is stored before it is joined: adaptive execution can then
     split the links of a node that has very many.
     """
-    stars = reliable_checkpoint(_downward(links))
+    stars = _written(_downward(links))
     state = _digest(stars)
     while state[0]:
         both = stars.union(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -28,7 +28,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         least = reliable_checkpoint(larger.groupBy("a").agg(F.min("b").alias("m")))
         smaller = (larger.join(least, "a").where("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))
                    .union(least.select("a", F.col("m").alias("b"))))
-        stars = reliable_checkpoint(smaller.distinct())
+        stars = _written(smaller.distinct())
         before, state = state, _digest(stars)
         if state == before:
             break
@@ -36,6 +36,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     return stars.select(F.col("a").alias("node"), F.col("b").alias("root")).union(roots.select("b", "b"))
 
 
+def _written(links: DataFrame) -> DataFrame:
+    """``links`` as a table in the shared scratch folder.
+
+    Spark takes the product of both sides for the size of a join, and a checkpoint keeps
+    that estimate. Over the rounds its digits double until planning stalls; a table has
+    the size of its files.
+    """
+    folder = scratch_folder(links.sparkSession, "links")
+    links.write.parquet(folder)
+    return links.sparkSession.read.schema(links.schema).parquet(folder)
+
+
 def _downward(links: DataFrame) -> DataFrame:
     """Each link once, from its larger node to its smaller one."""
     return links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
