@@ -159,6 +159,9 @@ def link_fingerprints(prints: DataFrame, distance: int = 4, dense: int = 2000) -
     near copies) would be compared pair by pair. Its fingerprints, and those that
     probe it, are linked through the points between them instead, see
     :func:`link_dense`; the connected groups are the same.
+
+    Probes are joined by sorting. Spark's size estimates leave out how many rows each
+    fingerprint gives, so it would take them for a small table and broadcast them.
     """
     n, both = bit_pairs(prints)
     plans = [(allocate(n, both, g, distance), g) for g in (group_bits(n, both, m) for m in range(2, distance + 2))]
@@ -177,10 +180,10 @@ def link_fingerprints(prints: DataFrame, distance: int = 4, dense: int = 2000) -
     met = F.col("a") < F.col("b")
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance
     if crowded.isEmpty():
-        return probing.join(stored, ["part", "key"]).where(met & near).select("a", "b")
+        return probing.join(stored.hint("merge"), ["part", "key"]).where(met & near).select("a", "b")
     sparse = stored.join(crowded, ["part", "key"], "left_anti")
     rest = probing.join(crowded, ["part", "key"], "left_semi").select(F.col("a").alias("fingerprint")).distinct()
-    return (probing.join(sparse, ["part", "key"]).where(met & near).select("a", "b")
+    return (probing.join(sparse.hint("merge"), ["part", "key"]).where(met & near).select("a", "b")
             .union(link_dense(rest, distance)))
 
 
@@ -199,7 +202,7 @@ def link_dense(prints: DataFrame, distance: int) -> DataFrame:
     points = (prints.select("fingerprint", F.posexplode(around).alias("i", "flip"))
               .select("fingerprint", F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("point"), (F.col("i") < inner).alias("hub")))
     hubs = points.where("hub").groupBy("point").agg(F.min("fingerprint").alias("b"))
-    return (points.join(hubs, "point").where(F.col("fingerprint") != F.col("b"))
+    return (points.join(hubs.hint("merge"), "point").where(F.col("fingerprint") != F.col("b"))
             .select(F.col("fingerprint").alias("a"), "b").distinct())
 
 
@@ -239,9 +242,15 @@ def keep_representatives(docs: DataFrame, shingle: int = 4, distance: int = 4) -
     numbered = docs.sparkSession.read.parquet(folder)
     prints = reliable_checkpoint(fingerprints(numbered.select("doc_id", "_row", "text"), shingle))
     order = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", F.col("_row").alias("row"))
-    # Few documents have an earlier near duplicate, so their numbers are the small side.
-    later = reliable_checkpoint(_with_least(prints, order, distance).where(F.col("_row") != F.col("least.row")).select("_row"))
-    return numbered.join(broadcast_if_small(later, 2_000_000), "_row", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    later = reliable_checkpoint(mark_rows(_with_least(prints, order, distance).where(F.col("_row") != F.col("least.row"))))
+    marked = numbered.withColumn("_block", F.shiftright("_row", 6)).join(broadcast_if_small(later), "_block", "left")
+    return marked.where("coalesce(getbit(_marks, _row & 63), 0) = 0").select(*[F.col(f"`{c}`") for c in docs.columns])
+
+
+def mark_rows(rows: DataFrame) -> DataFrame:
+    """``(_block, _marks)``: the numbers ``_row`` as one bit each, 64 to a block. However many
+    rows are marked, a table has at most a 64th as many blocks as rows, and a few more."""
+    return rows.groupBy(F.shiftright("_row", 6).alias("_block")).agg(F.expr("bit_or(shiftleft(1L, cast(_row & 63 as int)))").alias("_marks"))
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
