@@ -28,6 +28,12 @@ def test_a_line_holds_exactly_one_document(spark):
     assert got == [None, None, "malformed", "malformed", "malformed", "malformed", "malformed", "not_object", "not_object", "blank", "no_id"]
 
 
+def test_flattening_parses_each_line_once(spark):
+    flat = flat_messages(lines(spark, ['{"id":"a"}', "x", "", '{"id":""}', '{"id":"a"}']))
+    assert flat._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
+    assert [(r.message_id, r.line_no) for r in flat.collect()] == [("a", 0)]
+
+
 def test_parts_at_any_depth(spark):
     part = {"mimeType": "text/plain", "body": {"data": "aGk"}}
     for i in range(40):
