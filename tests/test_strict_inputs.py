@@ -12,6 +12,7 @@ from ferrywell.functions.times import epoch_to_timestamp
 from ferrywell.operators.extract import docx_paragraphs, pdf_pages
 from ferrywell.operators import journal as J
 from ferrywell.operators.mail import check_constraints, flat_messages
+from ferrywell.session import deal_evenly
 from ferrywell.sources.mail import scan_mail
 
 
@@ -34,6 +35,11 @@ def test_flattening_parses_each_line_once(spark):
     assert [(r.message_id, r.line_no) for r in flat.collect()] == [("a", 0)]
 
 
+def test_rows_in_one_of_many_partitions_are_dealt_evenly(spark):
+    crowded = spark.range(0, 16_000, 1, 16).where("id < 1000")
+    assert max(map(len, deal_evenly(crowded).rdd.glom().collect())) < 200
+
+
 def test_parts_at_any_depth(spark):
     part = {"mimeType": "text/plain", "body": {"data": "aGk"}}
     for i in range(40):
